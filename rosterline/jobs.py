@@ -243,3 +243,184 @@ def merge_run_series(spark: SparkSession, folder: str) -> DataFrame:
 def full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Stage one, then one merge run; returns the run's log row."""
     return runs.full_run(spark, open_store(spark, folder, "full"), RUN_TS)
+
+
+# ---- quality -------------------------------------------------------------------------
+
+def _all_tables(spark, folder):
+    return {name: _t(spark, folder, name) for name in SCHEMAS}
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import quality
+    return quality.constraint_violations(_all_tables(spark, folder))
+
+
+def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import quality
+    return quality.duplicate_keys(_all_tables(spark, folder))
+
+
+def golden_invariants(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import quality
+    return quality.golden_invariants(_t(spark, folder, "new_unified_agents"))
+
+
+def processed_status(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import quality
+    return quality.processed_status(_t(spark, folder, "unified_company_member"))
+
+
+def stuck_members(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import quality
+    return quality.stuck_members(_t(spark, folder, "unified_company_member"))
+
+
+# ---- lookups and reports -------------------------------------------------------------
+
+def unified_count(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import lookup
+    return lookup.unified_count(_t(spark, folder, "new_unified_agents"))
+
+
+def unified_preview(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import lookup
+    return lookup.unified_preview(_t(spark, folder, "new_unified_agents"))
+
+
+def latest_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest merge run's log row; an empty log is an error."""
+    logs = _t(spark, folder, "unified_merge_logs")
+    if logs.isEmpty():
+        raise LookupError("the merge log is empty")
+    return logs.orderBy(F.desc("started_at"), F.desc("id")).limit(1)
+
+
+def sample_teams(golden: DataFrame, n: int = 3) -> list[str]:
+    """The ``n`` lowest team ids of the golden table, as example roster parameters."""
+    rows = (golden.select(F.lower("source_team_id").alias("t")).filter(F.col("t").isNotNull())
+            .distinct().orderBy("t").limit(n).collect())
+    return [r["t"] for r in rows]
+
+
+def team_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster of the three lowest team ids, given upper-cased to show case is ignored."""
+    from rosterline.operators import lookup
+    golden = _t(spark, folder, "new_unified_agents")
+    return lookup.team_roster(golden, [t.upper() for t in sample_teams(golden)])
+
+
+def confidence_band(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import lookup
+    return lookup.confidence_band(_t(spark, folder, "new_unified_agents"), 60, 80)
+
+
+def review_queue(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import lookup
+    return lookup.review_queue(_t(spark, folder, "new_unified_agents"))
+
+
+def email_owners(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import lookup
+    return lookup.email_owners(_t(spark, folder, "company_info_raw"), _t(spark, folder, "new_unified_agents"))
+
+
+def phone_owners(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import lookup
+    return lookup.phone_owners(_t(spark, folder, "company_info_raw"), _t(spark, folder, "new_unified_agents"))
+
+
+def metadata_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import lookup
+    return lookup.metadata_lookup(_t(spark, folder, "new_unified_agents"), "member_ids", None)
+
+
+def name_search(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import lookup
+    return lookup.name_search(_t(spark, folder, "new_agents"), _t(spark, folder, "new_unified_agents"))
+
+
+def team_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import lookup
+    return lookup.team_summary(_t(spark, folder, "new_unified_agents"))
+
+
+def cross_team_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import lookup
+    return lookup.cross_team_contacts(_t(spark, folder, "new_unified_agents"))
+
+
+# ---- profiles ------------------------------------------------------------------------
+
+def ingest_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import profile
+    return profile.ingest_daily_volume(_t(spark, folder, "company_info_raw"))
+
+
+def approx_distinct_emails_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import profile
+    return profile.approx_distinct_emails_by_team(_t(spark, folder, "unified_company_member"))
+
+
+def members_per_company_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import profile
+    return profile.members_per_company_quantiles(_t(spark, folder, "company_info_raw"))
+
+
+def approx_top_email_domains(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import profile
+    return profile.approx_top_email_domains(_t(spark, folder, "company_info_raw"))
+
+
+# ---- graphs, agents, models ----------------------------------------------------------
+
+def contact_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import graph
+    from rosterline.session import shared_folder
+    shared_folder(spark)
+    return graph.contact_clusters(_t(spark, folder, "new_unified_agents"))
+
+
+def approx_name_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import sketch
+    from rosterline.session import shared_folder
+    shared_folder(spark)
+    return sketch.approx_name_neighbors(_t(spark, folder, "new_unified_agents"))
+
+
+def shared_agent_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import agents
+    return agents.shared_agent_contacts(_agents(spark, folder))
+
+
+def agent_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import agents
+    return agents.agent_near_duplicates(_agents(spark, folder))
+
+
+def match_weight_model(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterline.operators import weights
+    return weights.match_weight_model(spark, _pending(spark, folder), _agents(spark, folder))
+
+
+# ---- loads ---------------------------------------------------------------------------
+
+def company_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivered company files; writes the bronze table and its quarantine."""
+    from rosterline.sources import files
+    store = open_store(spark, folder, "company-load")
+    loaded, rejected = files.company_file_load(
+        files.read_delivered(spark, table_path(folder, "company_info_raw"), "company_info_raw"), RUN_TS)
+    store.write("company_info_raw_quarantine", rejected)
+    return store.write("company_info_raw", loaded)
+
+
+def agent_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivered agent files; writes the agent table and its quarantine."""
+    from rosterline.sources import files
+    store = open_store(spark, folder, "agent-load")
+    loaded, rejected = files.agent_file_load(
+        files.read_delivered(spark, table_path(folder, "new_agents"), "new_agents"), RUN_TS)
+    store.write("new_agents_quarantine", rejected)
+    store.write("new_agents", loaded.drop("emails_list", "phones_list"))
+    return store.write("new_agents_decoded", loaded)
