@@ -198,3 +198,96 @@ def match_score_distribution(pending: DataFrame, best: DataFrame) -> DataFrame:
     scored = pending.select("member_id").join(best.select("member_id", "score"), "member_id", "left")
     return (scored.groupBy(F.coalesce("score", F.lit(SCORE_NONE)).cast("int").alias("score"))
             .agg(F.count(F.lit(1)).alias("members")))
+
+
+# ---- reference SQL (DuckDB), for checking the queries above with another engine ------
+
+def _json_strings_sql(col: str) -> str:
+    return (f"CASE WHEN json_type(TRY_CAST({col} AS JSON)) = 'ARRAY' THEN list_transform("
+            f"from_json(TRY_CAST({col} AS JSON), '[\"json\"]'), lambda x: CASE json_type(x) WHEN 'VARCHAR' "
+            f"THEN x->>'$' ELSE CAST(x AS VARCHAR) END) ELSE CAST([] AS VARCHAR[]) END")
+
+
+def _trigrams_sql(col: str) -> str:
+    return (f"list_sort(list_distinct(flatten(list_transform(regexp_extract_all(lower({col}), "
+            f"'[\\p{{L}}\\p{{Nd}}]+'), lambda w: list_transform(range(1, length(w) + 2), "
+            f"lambda i: substr('  ' || w || ' ', i, 3))))))")
+
+
+_MATCH_CTE = f"""
+p AS (
+  SELECT id AS member_id, lower(team_id) AS team_id, member_name, email_normalized, phone_normalized,
+         member_designation, research_uuid, source_position
+  FROM unified_company_member WHERE processed = false AND team_id IS NOT NULL AND member_name IS NOT NULL
+),
+a AS (
+  SELECT supabase_uuid, lower(team_id) AS team_id, full_name, {_json_strings_sql('email_clean')} AS emails,
+         {_json_strings_sql('phone_digits')} AS phones
+  FROM new_agents WHERE team_id IS NOT NULL
+),
+me AS (SELECT team_id, member_id, unnest(email_normalized) AS item FROM p),
+ae AS (SELECT team_id, supabase_uuid, unnest(emails) AS item FROM a),
+mp AS (SELECT team_id, member_id, unnest(phone_normalized) AS item FROM p),
+ap AS (SELECT team_id, supabase_uuid, unnest(phones) AS item FROM a),
+r_email AS (SELECT DISTINCT member_id, supabase_uuid, me.team_id, 100 AS score
+            FROM me JOIN ae ON me.team_id = ae.team_id AND me.item = ae.item),
+r_phone AS (SELECT DISTINCT member_id, supabase_uuid, mp.team_id, 90 AS score
+            FROM mp JOIN ap ON mp.team_id = ap.team_id AND mp.item = ap.item),
+r_name AS (SELECT member_id, supabase_uuid, p.team_id, 80 AS score
+           FROM p JOIN a ON p.team_id = a.team_id AND lower(p.member_name) = lower(a.full_name)),
+tp AS (SELECT team_id, member_id, {_trigrams_sql('member_name')} AS tg FROM p),
+ta AS (SELECT team_id, supabase_uuid, {_trigrams_sql('full_name')} AS tg FROM a WHERE full_name IS NOT NULL),
+tpair AS (SELECT tp.member_id, ta.supabase_uuid, tp.team_id, len(list_intersect(tp.tg, ta.tg)) AS shared,
+                 len(tp.tg) + len(ta.tg) - len(list_intersect(tp.tg, ta.tg)) AS uni
+          FROM tp JOIN ta ON tp.team_id = ta.team_id),
+r_fuzzy AS (SELECT member_id, supabase_uuid, team_id, 60 AS score, shared / uni AS similarity
+            FROM tpair WHERE shared > 0 AND 5 * shared >= 4 * uni),
+scored AS (
+  SELECT member_id, supabase_uuid, team_id, CAST(max(score) AS INTEGER) AS score FROM (
+    SELECT * FROM r_email UNION ALL SELECT * FROM r_phone UNION ALL SELECT * FROM r_name
+    UNION ALL SELECT member_id, supabase_uuid, team_id, score FROM r_fuzzy) u
+  GROUP BY member_id, supabase_uuid, team_id
+),
+best AS (
+  SELECT member_id, supabase_uuid, team_id, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY score DESC, lower(supabase_uuid), supabase_uuid) AS rn
+    FROM scored) b WHERE rn = 1
+)"""
+
+PENDING_MEMBERS_SQL = f"WITH {_MATCH_CTE} SELECT * FROM p"
+
+DECODE_AGENT_CONTACTS_SQL = f"""SELECT supabase_uuid, {_json_strings_sql('email_clean')} AS emails,
+       {_json_strings_sql('phone_digits')} AS phones FROM new_agents"""
+
+ELIGIBLE_AGENTS_SQL = f"WITH {_MATCH_CTE} SELECT * FROM a"
+
+TEAM_CANDIDATE_COUNTS_SQL = f"""WITH {_MATCH_CTE},
+pm AS (SELECT team_id, count(*) AS members FROM p GROUP BY team_id),
+am AS (SELECT team_id, count(*) AS agents FROM a GROUP BY team_id)
+SELECT pm.team_id, members, agents, members * agents AS pairs FROM pm JOIN am ON pm.team_id = am.team_id"""
+
+MATCH_EMAIL_SQL = f"WITH {_MATCH_CTE} SELECT member_id, supabase_uuid, team_id, CAST(score AS INTEGER) AS score FROM r_email"
+
+MATCH_PHONE_SQL = f"WITH {_MATCH_CTE} SELECT member_id, supabase_uuid, team_id, CAST(score AS INTEGER) AS score FROM r_phone"
+
+MATCH_EXACT_NAME_SQL = f"WITH {_MATCH_CTE} SELECT member_id, supabase_uuid, team_id, CAST(score AS INTEGER) AS score FROM r_name"
+
+NAME_TRIGRAMS_SQL = f"""WITH {_MATCH_CTE},
+n AS (SELECT 'member' AS source, member_id AS row_id, member_name AS name FROM p
+      UNION ALL SELECT 'agent', supabase_uuid, full_name FROM a)
+SELECT source, row_id, name, {_trigrams_sql('name')} AS trigrams,
+       CAST(len({_trigrams_sql('name')}) AS INTEGER) AS n_trigrams FROM n"""
+
+MATCH_FUZZY_NAME_SQL = f"""WITH {_MATCH_CTE}
+SELECT member_id, supabase_uuid, team_id, CAST(score AS INTEGER) AS score, similarity FROM r_fuzzy"""
+
+SCORED_PAIRS_SQL = f"WITH {_MATCH_CTE} SELECT * FROM scored"
+
+BEST_MATCH_SQL = f"WITH {_MATCH_CTE} SELECT * FROM best"
+
+UNMATCHED_MEMBERS_SQL = f"""WITH {_MATCH_CTE}
+SELECT member_id, team_id, member_name FROM p WHERE member_id NOT IN (SELECT member_id FROM best)"""
+
+MATCH_SCORE_DISTRIBUTION_SQL = f"""WITH {_MATCH_CTE}
+SELECT CAST(coalesce(best.score, 0) AS INTEGER) AS score, count(*) AS members
+FROM p LEFT JOIN best ON p.member_id = best.member_id GROUP BY 1"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions import keys, text
-from rosterline.operators.matching import REVIEW_CUTOFF, SCORE_NONE
+from rosterline.operators.matching import _MATCH_CTE, REVIEW_CUTOFF, SCORE_NONE
 
 GOLDEN_KEY = ["full_name", "source_team_id"]
 RECORD_COLUMNS = ["member_id", "full_name", "designation", "source_team_id", "emails", "phone_numbers",
@@ -182,3 +182,40 @@ def golden_changes(before: DataFrame, after: DataFrame, batch: DataFrame) -> Dat
         F.array_sort(F.array_except("emails", F.coalesce("old_emails", empty))).alias("added_emails"),
         F.array_sort(F.array_except("phone_numbers", F.coalesce("old_phones", empty))).alias("added_phones"),
         "review_before", "review_after")
+
+
+# ---- reference SQL (DuckDB), for checking the queries above with another engine ------
+
+def _merge_unique_sql(a: str, b: str) -> str:
+    return (f"list_sort(list_distinct(list_filter(list_concat(coalesce({a}, CAST([] AS VARCHAR[])), "
+            f"coalesce({b}, CAST([] AS VARCHAR[]))), lambda x: x IS NOT NULL AND trim(x, ' ') <> '')))")
+
+
+_RECORDS_CTE = f"""{_MATCH_CTE},
+combined AS (
+  SELECT p.member_id, coalesce(a.full_name, p.member_name) AS full_name, p.member_designation AS designation,
+         p.team_id AS source_team_id, {_merge_unique_sql('p.email_normalized', 'a.emails')} AS emails,
+         {_merge_unique_sql('p.phone_normalized', 'a.phones')} AS phone_numbers,
+         CAST(coalesce(best.score, 0) AS INTEGER) AS confidence_score, coalesce(best.score, 0) <= 60 AS needs_review,
+         p.research_uuid, p.source_position, best.supabase_uuid
+  FROM p LEFT JOIN best ON p.member_id = best.member_id LEFT JOIN a ON a.supabase_uuid = best.supabase_uuid
+),
+dedup AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY full_name, source_team_id
+                                 ORDER BY confidence_score DESC, research_uuid, source_position, member_id) AS rn
+    FROM combined) d WHERE rn = 1
+)"""
+
+_RECORD_COLS = ("member_id, full_name, designation, source_team_id, emails, phone_numbers, confidence_score, "
+                "needs_review")
+
+SURVIVORSHIP_RECORDS_SQL = f"WITH {_RECORDS_CTE} SELECT {_RECORD_COLS} FROM combined WHERE supabase_uuid IS NOT NULL"
+
+NEW_RECORDS_SQL = f"WITH {_RECORDS_CTE} SELECT {_RECORD_COLS} FROM combined WHERE supabase_uuid IS NULL"
+
+COMBINE_RECORDS_SQL = f"WITH {_RECORDS_CTE} SELECT {_RECORD_COLS}, research_uuid, source_position FROM combined"
+
+FINAL_DEDUP_SQL = f"WITH {_RECORDS_CTE} SELECT {_RECORD_COLS}, research_uuid, source_position FROM dedup"
+
+PROCESSED_COUNT_SQL = f"WITH {_RECORDS_CTE} SELECT CAST(count(*) AS INTEGER) AS total_processed FROM dedup"

@@ -104,3 +104,68 @@ def stuck_members(staged: DataFrame) -> DataFrame:
               .when(F.col("member_name").isNull(), "no_name"))
     return (staged.select("id", "research_uuid", "team_id", "member_name", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
+
+
+# ---- reference SQL (DuckDB), for checking the queries above with another engine ------
+
+_UUID_RE = "'^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$'"
+
+
+def _violations_sql() -> str:
+    parts = []
+    for table, schema in SCHEMAS.items():
+        key = schema.fieldNames()[0]
+        rules = [(f"{c} IS NULL", f"not_null:{c}") for c in NOT_NULL_COLUMNS[table]]
+        if "confidence_score" in schema.fieldNames():
+            rules.append(("confidence_score < 0 OR confidence_score > 100", "score_range"))
+        strings = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+        rules += [(f"{c} IS NOT NULL AND NOT regexp_matches({c}, {_UUID_RE})", f"uuid:{c}")
+                  for c in UUID_COLUMNS[table] if c in strings]
+        rules += [(f"{c} IS NOT NULL AND TRY_CAST({c} AS JSON) IS NULL", f"json:{c}") for c in JSON_COLUMNS[table]]
+        if "status" in schema.fieldNames():
+            rules.append(("status IS NOT NULL AND status NOT IN ('running', 'completed', 'failed')", "status"))
+        for cond, rule in rules:
+            parts.append(f"SELECT '{table}' AS table_name, CAST({key} AS VARCHAR) AS row_key, '{rule}' AS rule "
+                         f"FROM {table} WHERE {cond}")
+    return "\nUNION ALL\n".join(parts)
+
+
+CONSTRAINT_VIOLATIONS_SQL = _violations_sql()
+
+
+def _duplicates_sql() -> str:
+    parts = []
+    for table, key_sets in UNIQUE_KEYS.items():
+        for key in key_sets:
+            vals = [f"lower({c})" if c in UUID_COLUMNS[table] else f"CAST({c} AS VARCHAR)" for c in key]
+            nonnull = " AND ".join(f"{c} IS NOT NULL" for c in key)
+            parts.append(f"SELECT '{table}' AS table_name, '{','.join(key)}' AS key_columns, "
+                         f"concat_ws('|', {', '.join(vals)}) AS key_value, count(*) AS occurrences "
+                         f"FROM {table} WHERE {nonnull} GROUP BY 3 HAVING count(*) > 1")
+    return "\nUNION ALL\n".join(parts)
+
+
+DUPLICATE_KEYS_SQL = _duplicates_sql()
+
+_ARRAY_OK = ("({c} IS NOT NULL AND {c} = list_sort(list_distinct(list_filter({c}, "
+             "lambda x: x IS NOT NULL AND trim(x, ' ') <> ''))) AND len({c}) = len(list_filter({c}, lambda x: true)))")
+
+GOLDEN_INVARIANTS_SQL = f"""SELECT DISTINCT agent_id, rule FROM (
+  SELECT agent_id, 'score_value' AS rule FROM new_unified_agents
+   WHERE confidence_score IS NULL OR confidence_score NOT IN (0, 60, 80, 90, 100)
+  UNION ALL SELECT agent_id, 'review_flag' FROM new_unified_agents
+   WHERE confidence_score IS NULL OR needs_review IS NULL OR needs_review <> (confidence_score <= 60)
+  UNION ALL SELECT agent_id, 'array_form' FROM new_unified_agents
+   WHERE NOT ({_ARRAY_OK.format(c='emails')} AND {_ARRAY_OK.format(c='phone_numbers')})
+  UNION ALL SELECT agent_id, 'time_order' FROM new_unified_agents
+   WHERE created_at IS NULL OR last_updated IS NULL OR last_updated < created_at) r"""
+
+PROCESSED_STATUS_SQL = """SELECT status, count(*) AS members FROM (
+  SELECT CASE WHEN processed THEN 'done'
+              WHEN processed = false AND team_id IS NOT NULL AND member_name IS NOT NULL THEN 'pending'
+              ELSE 'ineligible' END AS status FROM unified_company_member) s GROUP BY status"""
+
+STUCK_MEMBERS_SQL = """SELECT id, research_uuid, team_id, member_name, reason FROM (
+  SELECT *, CASE WHEN processed IS NULL THEN 'null_flag' WHEN processed THEN NULL
+                 WHEN team_id IS NULL THEN 'no_team' WHEN member_name IS NULL THEN 'no_name' END AS reason
+  FROM unified_company_member) s WHERE reason IS NOT NULL"""

@@ -38,6 +38,7 @@ def build_session(app_name: str = "rosterline", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         **REQUIRED_SQL_CONF,
     }
     if shuffle_partitions:

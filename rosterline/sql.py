@@ -10,6 +10,6 @@ def reference_sql() -> dict[str, str]:
     found: dict[str, str] = {}
     for module in (staging, matching, merge, quality, lookup, profile):
         for attr, value in vars(module).items():
-            if attr.endswith("_SQL") and isinstance(value, str):
+            if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
                 found[attr[:-4].lower()] = value
     return found
