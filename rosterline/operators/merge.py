@@ -219,3 +219,84 @@ COMBINE_RECORDS_SQL = f"WITH {_RECORDS_CTE} SELECT {_RECORD_COLS}, research_uuid
 FINAL_DEDUP_SQL = f"WITH {_RECORDS_CTE} SELECT {_RECORD_COLS}, research_uuid, source_position FROM dedup"
 
 PROCESSED_COUNT_SQL = f"WITH {_RECORDS_CTE} SELECT CAST(count(*) AS INTEGER) AS total_processed FROM dedup"
+
+# Run time the ready-made jobs pass (see ``rosterline.jobs.RUN_TS``).
+_RUN_TS_SQL = "TIMESTAMPTZ '2026-11-01 00:00:00+00'"
+
+
+def _uuid_sql(hex32: str) -> str:
+    return (f"(substr({hex32}, 1, 8) || '-' || substr({hex32}, 9, 4) || '-' || substr({hex32}, 13, 4) || '-' || "
+            f"substr({hex32}, 17, 4) || '-' || substr({hex32}, 21, 12))")
+
+
+def _upsert_sql(batch: str) -> str:
+    hit = "d.full_name IS NOT NULL"
+    score = f"CASE WHEN {hit} THEN greatest(g.confidence_score, d.confidence_score) ELSE g.confidence_score END"
+    return f"""updated AS (
+  SELECT g.agent_id, g.full_name, g.designation,
+         CASE WHEN {hit} THEN {_merge_unique_sql('g.emails', 'd.emails')} ELSE g.emails END AS emails,
+         CASE WHEN {hit} THEN {_merge_unique_sql('g.phone_numbers', 'd.phone_numbers')} ELSE g.phone_numbers END
+           AS phone_numbers,
+         g.source_team_id, CAST({score} AS INTEGER) AS confidence_score,
+         CASE WHEN {hit} THEN ({score}) <= 60 ELSE g.needs_review END AS needs_review,
+         g.source_metadata, g.created_at,
+         CASE WHEN {hit} THEN {_RUN_TS_SQL} ELSE g.last_updated END AS last_updated
+  FROM new_unified_agents g LEFT JOIN {batch} d
+    ON g.full_name = d.full_name AND g.source_team_id = d.source_team_id
+),
+inserted AS (
+  SELECT {_uuid_sql("md5(d.source_team_id || ':' || d.full_name)")} AS agent_id, d.full_name, d.designation,
+         d.emails, d.phone_numbers, d.source_team_id, CAST(d.confidence_score AS INTEGER) AS confidence_score,
+         d.confidence_score <= 60 AS needs_review, '{{}}' AS source_metadata,
+         {_RUN_TS_SQL} AS created_at, {_RUN_TS_SQL} AS last_updated
+  FROM {batch} d
+  WHERE NOT EXISTS (SELECT 1 FROM new_unified_agents g
+                    WHERE g.full_name = d.full_name AND g.source_team_id = d.source_team_id)
+),
+upserted AS (SELECT * FROM updated UNION ALL SELECT * FROM inserted)"""
+
+
+_DRAIN_CTE = f"""{_RECORDS_CTE},
+top AS (
+  SELECT full_name, source_team_id, designation, confidence_score FROM (
+    SELECT *, row_number() OVER (PARTITION BY full_name, source_team_id
+                                 ORDER BY confidence_score DESC, research_uuid, source_position, member_id) AS rn
+    FROM combined) t WHERE rn = 1
+),
+folded AS (
+  SELECT top.full_name, top.source_team_id, top.designation, top.confidence_score, c.emails, c.phone_numbers
+  FROM top JOIN (
+    SELECT full_name, source_team_id, list_sort(list_distinct(flatten(list(emails)))) AS emails,
+           list_sort(list_distinct(flatten(list(phone_numbers)))) AS phone_numbers
+    FROM combined GROUP BY full_name, source_team_id) c
+  ON top.full_name = c.full_name AND top.source_team_id = c.source_team_id
+),
+{_upsert_sql('folded')}"""
+
+MERGE_BATCH_SQL = f"WITH {_RECORDS_CTE}, {_upsert_sql('dedup')} SELECT * FROM upserted"
+
+MERGE_DRAIN_SQL = f"WITH {_DRAIN_CTE} SELECT * FROM upserted"
+
+MARK_PROCESSED_SQL = f"""WITH {_RECORDS_CTE}
+SELECT id, record_hash, CASE WHEN id IN (SELECT member_id FROM dedup) THEN true ELSE processed END AS processed
+FROM unified_company_member"""
+
+GOLDEN_CHANGES_SQL = f"""WITH {_RECORDS_CTE}, {_upsert_sql('dedup')}
+SELECT n.full_name, n.source_team_id, CASE WHEN o.agent_id IS NULL THEN 'inserted' ELSE 'updated' END AS change,
+       o.confidence_score AS old_score, n.confidence_score AS new_score,
+       list_sort(list_distinct(list_filter(n.emails, lambda x: NOT list_contains(coalesce(o.emails, CAST([] AS VARCHAR[])), x))))
+         AS added_emails,
+       list_sort(list_distinct(list_filter(n.phone_numbers,
+         lambda x: NOT list_contains(coalesce(o.phone_numbers, CAST([] AS VARCHAR[])), x)))) AS added_phones,
+       o.needs_review AS review_before, n.needs_review AS review_after
+FROM upserted n JOIN dedup d ON n.full_name = d.full_name AND n.source_team_id = d.source_team_id
+LEFT JOIN new_unified_agents o ON o.full_name = n.full_name AND o.source_team_id = n.source_team_id"""
+
+GOLDEN_LINEAGE_SQL = f"""WITH {_RECORDS_CTE},
+lin AS (
+  SELECT full_name, source_team_id, list_sort(list_distinct(list(member_id))) AS member_ids,
+         list_sort(list_distinct(list(supabase_uuid))) AS agent_ids
+  FROM combined GROUP BY full_name, source_team_id)
+SELECT full_name, source_team_id, member_ids, agent_ids,
+       CAST(json_object('member_ids', member_ids, 'agent_ids', agent_ids) AS VARCHAR) AS source_metadata
+FROM lin"""

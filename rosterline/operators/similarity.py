@@ -6,8 +6,12 @@ global order, rarest first, and two sets are paired only when they share one of
 first ``n - ceil(t * n) + 1`` trigrams. Any pair reaching similarity ``t`` shares such a
 trigram, so no true pair is lost (Chaudhuri, Ganti and Kaushik, ICDE 2006; Vernica,
 Carey and Li, SIGMOD 2010). Candidates are then verified on their full sets, in
-integers. Rare trigrams are selective, so the candidate join stays close to the size of
-the answer even in a very large team.
+integers.
+
+Candidate pairs are shuffled as pairs of 64-bit hashes of the set ids, which keeps the
+de-duplication narrow. The hash only routes and groups: verification joins back to the
+real sets, so a hash collision adds a candidate that is checked like any other and can
+neither drop nor double a pair.
 """
 
 from __future__ import annotations
@@ -18,13 +22,13 @@ from pyspark.sql import functions as F
 from rosterline.functions import trigram
 
 
-def _prefixes(sets: DataFrame, on: list[str], id_col: str, freq: DataFrame, threshold) -> DataFrame:
-    exploded = sets.select(*on, id_col, F.size("tg").alias("n"), F.explode("tg").alias("g"))
-    rank = F.row_number().over(Window.partitionBy(*on, id_col).orderBy("df", "g"))
+def _prefixes(sets: DataFrame, on: list[str], freq: DataFrame, threshold) -> DataFrame:
+    exploded = sets.select(*on, "sid", "h", F.size("tg").alias("n"), F.explode("tg").alias("g"))
+    rank = F.row_number().over(Window.partitionBy(*on, "sid").orderBy("df", "g"))
     return (exploded.join(freq, "g")
             .withColumn("rk", rank)
             .filter(F.col("rk") <= trigram.prefix_length(F.col("n"), threshold))
-            .select(*on, id_col, "g"))
+            .select(*on, "h", "g"))
 
 
 def similarity_join(left: DataFrame, right: DataFrame | None, on: list[str], threshold,
@@ -32,31 +36,41 @@ def similarity_join(left: DataFrame, right: DataFrame | None, on: list[str], thr
     """Pairs of sets whose similarity reaches ``threshold``.
 
     ``left`` and ``right`` hold the ``on`` columns, a unique id column and ``tg``, a
-    sorted distinct trigram array. With ``right=None`` the left side is joined with
-    itself and each unordered pair is returned once, with ``lid < rid``.
+    distinct trigram array. With ``right=None`` the left side is joined with itself and
+    each unordered pair is returned once, with ``lid < rid``.
     Returns ``on``, ``lid``, ``rid``, ``shared``, ``union``.
     """
     self_join = right is None
-    lsets = left.select(*on, F.col(left_id).alias("lid"), "tg").filter(F.size("tg") > 0)
-    rsets = lsets.withColumnRenamed("lid", "rid") if self_join else \
-        right.select(*on, F.col(right_id).alias("rid"), "tg").filter(F.size("tg") > 0)
+
+    def prepare(df, id_col):
+        return (df.select(*on, F.col(id_col).alias("sid"), "tg").filter(F.size("tg") > 0)
+                .withColumn("h", F.xxhash64("sid")))
+
+    lsets = prepare(left, left_id)
+    rsets = lsets if self_join else prepare(right, right_id)
 
     sides = lsets.select(F.explode("tg").alias("g"))
     if not self_join:
         sides = sides.unionAll(rsets.select(F.explode("tg").alias("g")))
     freq = sides.groupBy("g").agg(F.count(F.lit(1)).alias("df"))
 
-    lp = _prefixes(lsets, on, "lid", freq, threshold)
-    rp = lp.withColumnRenamed("lid", "rid") if self_join else _prefixes(rsets, on, "rid", freq, threshold)
-    candidates = lp.join(rp, on + ["g"]).select(*on, "lid", "rid")
+    lp = _prefixes(lsets, on, freq, threshold).withColumnRenamed("h", "lh")
+    rp = (lp.withColumnRenamed("lh", "rh") if self_join
+          else _prefixes(rsets, on, freq, threshold).withColumnRenamed("h", "rh"))
+    candidates = lp.join(rp, on + ["g"]).select(*on, "lh", "rh")
     if self_join:
-        candidates = candidates.filter(F.col("lid") < F.col("rid"))
+        candidates = candidates.filter(F.col("lh") <= F.col("rh"))
     candidates = candidates.distinct()
 
-    verified = (candidates
-                .join(lsets.withColumnRenamed("tg", "ltg"), on + ["lid"])
-                .join(rsets.withColumnRenamed("tg", "rtg"), on + ["rid"])
+    left_side = lsets.select(*on, F.col("h").alias("lh"), F.col("sid").alias("lid"), F.col("tg").alias("ltg"))
+    right_side = rsets.select(*on, F.col("h").alias("rh"), F.col("sid").alias("rid"), F.col("tg").alias("rtg"))
+    verified = (candidates.join(left_side, on + ["lh"]).join(right_side, on + ["rh"])
                 .withColumn("shared", trigram.shared_count("ltg", "rtg"))
                 .withColumn("union", F.size("ltg") + F.size("rtg") - F.col("shared")))
+    if self_join:
+        # Each pair met once, oriented by hash; sets sharing one hash meet in both orders.
+        verified = (verified.filter((F.col("lh") < F.col("rh")) | (F.col("lid") < F.col("rid")))
+                    .withColumn("a", F.least("lid", "rid")).withColumn("b", F.greatest("lid", "rid"))
+                    .drop("lid", "rid").withColumnRenamed("a", "lid").withColumnRenamed("b", "rid"))
     return (verified.filter(trigram.passes(F.col("shared"), F.col("union"), threshold))
             .select(*on, "lid", "rid", "shared", "union"))
