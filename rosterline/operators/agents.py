@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions import trigram
+from rosterline.operators.matching import _MATCH_CTE
 from rosterline.operators.similarity import similarity_join
 
 
@@ -57,3 +58,35 @@ def agent_near_duplicates(agents: DataFrame) -> DataFrame:
     every = contact.unionByName(same_name).unionByName(fuzzy).withColumn("o", order[F.col("kind")])
     first = every.groupBy("team_id", "agent_a", "agent_b").agg(F.min(F.struct("o", "kind")).alias("r"))
     return first.select("team_id", "agent_a", "agent_b", F.col("r.kind").alias("reason"))
+
+
+# ---- reference SQL (DuckDB), for checking the queries above with another engine ------
+
+_AGENT_CTE = f"""{_MATCH_CTE},
+ai AS (SELECT team_id, supabase_uuid, 'email' AS kind, unnest(emails) AS item FROM a
+       UNION ALL SELECT team_id, supabase_uuid, 'phone', unnest(phones) FROM a),
+aic AS (SELECT DISTINCT * FROM ai WHERE item IS NOT NULL AND trim(item, ' ') <> '')"""
+
+SHARED_AGENT_CONTACTS_SQL = f"""WITH {_AGENT_CTE}
+SELECT team_id, kind, item, count(DISTINCT supabase_uuid) AS agents,
+       list_sort(list_distinct(list(supabase_uuid))) AS agent_ids
+FROM aic GROUP BY team_id, kind, item HAVING count(DISTINCT supabase_uuid) >= 2"""
+
+AGENT_NEAR_DUPLICATES_SQL = f"""WITH {_AGENT_CTE},
+pairs AS (
+  SELECT x.team_id, x.supabase_uuid AS agent_a, y.supabase_uuid AS agent_b,
+         CASE x.kind WHEN 'email' THEN 1 ELSE 2 END AS o
+  FROM aic x JOIN aic y ON x.team_id = y.team_id AND x.kind = y.kind AND x.item = y.item
+   AND x.supabase_uuid < y.supabase_uuid
+  UNION ALL
+  SELECT x.team_id, x.supabase_uuid, y.supabase_uuid, 3 FROM a x JOIN a y
+    ON x.team_id = y.team_id AND lower(x.full_name) = lower(y.full_name) AND x.supabase_uuid < y.supabase_uuid
+  UNION ALL
+  SELECT x.team_id, x.supabase_uuid, y.supabase_uuid, 4 FROM ta x JOIN ta y
+    ON x.team_id = y.team_id AND x.supabase_uuid < y.supabase_uuid
+  WHERE len(list_intersect(x.tg, y.tg)) > 0
+    AND 5 * len(list_intersect(x.tg, y.tg)) >= 4 * (len(x.tg) + len(y.tg) - len(list_intersect(x.tg, y.tg)))
+)
+SELECT team_id, agent_a, agent_b,
+       CASE min(o) WHEN 1 THEN 'email' WHEN 2 THEN 'phone' WHEN 3 THEN 'name' ELSE 'fuzzy' END AS reason
+FROM pairs GROUP BY team_id, agent_a, agent_b"""

@@ -6,9 +6,9 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict[str, str]:
-    from rosterline.operators import lookup, matching, merge, profile, quality, staging
+    from rosterline.operators import agents, lookup, matching, merge, profile, quality, staging
     found: dict[str, str] = {}
-    for module in (staging, matching, merge, quality, lookup, profile):
+    for module in (staging, matching, merge, quality, lookup, profile, agents):
         for attr, value in vars(module).items():
             if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
                 found[attr[:-4].lower()] = value
