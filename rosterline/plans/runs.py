@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.operators import matching, merge, staging
+from rosterline.operators import matching, merge, quality, staging
 from rosterline.sources.schemas import UNIFIED_MERGE_LOGS
 from rosterline.sources.store import TableStore
 
@@ -53,6 +53,20 @@ def write_log(store: TableStore, row: DataFrame) -> DataFrame:
     return store.write(LOGS, logs.unionByName(row))
 
 
+def check_before_write(table: str, rows: DataFrame) -> None:
+    """Refuse a write whose new or changed rows break a declared constraint, as a
+    database would reject the statement."""
+    broken = quality.constraint_violations({table: rows}).limit(5).collect()
+    if broken:
+        raise ValueError(f"{table}: rows break declared rules: {[tuple(r) for r in broken]}")
+
+
+def with_lineage(batch: DataFrame, combined: DataFrame) -> DataFrame:
+    """Add to each batch record a JSON object of the member and agent ids that fed it."""
+    lineage = merge.golden_lineage(combined).select(*merge.GOLDEN_KEY, "source_metadata")
+    return batch.join(lineage, merge.GOLDEN_KEY, "left")
+
+
 def candidate_records(spark: SparkSession, store: TableStore, tag: str) -> DataFrame:
     """Every pending member's candidate record, computed once and stored for the run."""
     pending = matching.pending_members(store.read(STAGED))
@@ -76,30 +90,46 @@ def _logged(spark: SparkSession, store: TableStore, body) -> RunResult:
     return RunResult(log.filter(F.col("id") == run_id), golden, staged, total)
 
 
-def merge_batch(spark: SparkSession, store: TableStore, run_ts: dt.datetime | None = None) -> RunResult:
+def _upsert_checked(store: TableStore, batch: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    golden = merge.upsert_golden(store.read(GOLDEN), batch, run_ts)
+    check_before_write(GOLDEN, golden.join(batch.select(*merge.GOLDEN_KEY), merge.GOLDEN_KEY, "left_semi"))
+    return store.write(GOLDEN, golden)
+
+
+def merge_batch(spark: SparkSession, store: TableStore, run_ts: dt.datetime | None = None,
+                lineage: bool = False) -> RunResult:
     """One merge run: upsert one record per exact name and team, mark the winners
-    processed and log the run with the number of members it marked."""
+    processed and log the run with the number of members it marked. With ``lineage``,
+    inserted records get the ids of the members and agents that fed them as metadata
+    (otherwise '{}')."""
     run_ts = run_ts or now()
 
     def body(run_id):
-        winners = merge.final_dedup(candidate_records(spark, store, f"batch-{run_id}"))
+        combined = candidate_records(spark, store, f"batch-{run_id}")
+        winners = merge.final_dedup(combined)
+        if lineage:
+            winners = with_lineage(winners, combined.join(winners.select("member_id"), "member_id", "left_semi"))
         winners = store.write(f"_runs/winners-{run_id}", winners)
-        golden = store.write(GOLDEN, merge.upsert_golden(store.read(GOLDEN), winners, run_ts))
+        golden = _upsert_checked(store, winners, run_ts)
         staged = store.write(STAGED, merge.mark_processed(store.read(STAGED), winners))
         return golden, staged, winners.count()
 
     return _logged(spark, store, body)
 
 
-def merge_drain(spark: SparkSession, store: TableStore, run_ts: dt.datetime | None = None) -> RunResult:
+def merge_drain(spark: SparkSession, store: TableStore, run_ts: dt.datetime | None = None,
+                lineage: bool = False) -> RunResult:
     """The end state of repeating the merge run until nothing is pending, in one pass:
     every pending member is folded into its key and marked processed."""
     run_ts = run_ts or now()
 
     def body(run_id):
         combined = candidate_records(spark, store, f"drain-{run_id}")
-        folded = store.write(f"_runs/folded-{run_id}", merge.drain_records(combined))
-        golden = store.write(GOLDEN, merge.upsert_golden(store.read(GOLDEN), folded, run_ts))
+        folded = merge.drain_records(combined)
+        if lineage:
+            folded = with_lineage(folded, combined)
+        folded = store.write(f"_runs/folded-{run_id}", folded)
+        golden = _upsert_checked(store, folded, run_ts)
         staged = store.write(STAGED, merge.mark_processed(store.read(STAGED), combined))
         return golden, staged, combined.count()
 
@@ -125,7 +155,11 @@ def merge_until_settled(spark: SparkSession, store: TableStore, run_ts: dt.datet
 def stage(spark: SparkSession, store: TableStore, run_ts: dt.datetime | None = None) -> DataFrame:
     """Stage one against the current staging table; writes and returns the new state."""
     run_ts = run_ts or now()
-    return store.write(STAGED, staging.stage_members(store.read(RAW), store.read(STAGED), run_ts))
+    staged = store.read(STAGED)
+    added = staging.new_staging_rows(staging.staging_delta(store.read(RAW), staged), run_ts)
+    added = store.write(f"_runs/staged-{run_ts:%Y%m%dT%H%M%S%f}", added)
+    check_before_write(STAGED, added)
+    return store.write(STAGED, staged.select(*staging.STAGING_COLUMNS).unionByName(added))
 
 
 def full_run(spark: SparkSession, store: TableStore, run_ts: dt.datetime | None = None) -> DataFrame:

@@ -108,3 +108,14 @@ def test_prefix_length_is_exact_in_integers(spark):
     for n in range(1, 40):
         expected = n - (-(-4 * n // 5)) + 1
         assert one(spark, trigram.prefix_length(F.lit(n))) == expected
+
+
+def test_sql_functions(spark):
+    from rosterline.functions.sqlfuncs import register_functions
+    register_functions(spark)
+    row = spark.sql("""SELECT array_merge_unique(array('b', ' ', NULL, ' a', 'B'), array('b', 'a')) AS m,
+        similarity('Maria Garcia', 'Maria Garcia Jr') AS s, similarity('---', '---') AS z,
+        similarity(NULL, 'x') AS n, normalize_phones('(555) 010-0001 ext. 12') AS p""").first()
+    assert row["m"] == [" a", "B", "a", "b"]
+    assert abs(row["s"] - 0.8) < 1e-12 and row["z"] == 0.0 and row["n"] is None
+    assert row["p"] == ["5550100001"]

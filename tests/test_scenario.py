@@ -168,3 +168,26 @@ def test_queries_match_reference_sql(spark, scratch):
         if got:
             failures[name] = got
     assert not failures, failures
+
+
+def test_drain_with_lineage_records_sources(spark, staged_store):
+    import json
+    result = runs.merge_drain(spark, staged_store, scenario.RUN1, lineage=True)
+    golden = golden_by_key(result.golden)
+    meta = json.loads(golden[("Robert Stone", TEAM(1))]["source_metadata"])
+    assert meta["agent_ids"] == [G(1)] and len(meta["member_ids"]) == 2
+    assert json.loads(golden[("Pat Lee", TEAM(1))]["source_metadata"])["agent_ids"] == []
+
+
+def test_write_breaking_a_rule_is_refused_and_logged(spark, staged_store, monkeypatch):
+    original = merge.upsert_golden
+
+    def bad_scores(golden, batch, run_ts):
+        return original(golden, batch.withColumn("confidence_score", F.lit(150)), run_ts)
+
+    monkeypatch.setattr(merge, "upsert_golden", bad_scores)
+    before = staged_store.version(runs.GOLDEN)
+    with pytest.raises(ValueError, match="score_range"):
+        runs.merge_batch(spark, staged_store, scenario.RUN1)
+    assert staged_store.version(runs.GOLDEN) == before
+    assert staged_store.read(runs.LOGS).first()["status"] == "failed"
