@@ -424,3 +424,18 @@ def agent_file_load(spark: SparkSession, folder: str) -> DataFrame:
     store.write("new_agents_quarantine", rejected)
     store.write("new_agents", loaded.drop("emails_list", "phones_list"))
     return store.write("new_agents_decoded", loaded)
+
+
+def golden_pipeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage one, then the one-pass drain: the golden table a scheduled run produces."""
+    store = open_store(spark, folder, "pipeline")
+    runs.stage(spark, store, RUN_TS)
+    return runs.merge_drain(spark, store, RUN_TS).golden
+
+
+def match_weight_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate member-agent pairs ranked per member by their learned match weight."""
+    from rosterline.operators import weights
+    pending, agents = _pending(spark, folder), _agents(spark, folder)
+    return weights.ranked_candidates(weights.candidate_pairs(pending, agents),
+                                     weights.match_weight_model(spark, pending, agents))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterline.functions import text, trigram
@@ -105,7 +105,10 @@ def match_weight_model(spark: SparkSession, pending: DataFrame, agents: DataFram
 
 
 def ranked_candidates(pairs: DataFrame, weights: DataFrame) -> DataFrame:
-    """Candidate pairs with their total match weight, highest first per member."""
+    """Candidate pairs with their total match weight and their rank among the member's
+    candidates (1 = strongest; ties to the lowest agent key)."""
     w = {r["field"]: (r["agreement_weight"], r["disagreement_weight"]) for r in weights.collect()}
     total = sum((F.when(F.col(f) == 1, F.lit(w[f][0])).otherwise(F.lit(w[f][1])) for f in FIELDS), F.lit(0.0))
-    return pairs.withColumn("match_weight", total)
+    rank = F.row_number().over(Window.partitionBy("member_id").orderBy(F.desc("match_weight"), "supabase_uuid"))
+    return (pairs.withColumn("match_weight", total).withColumn("rank", rank.cast("int"))
+            .select("member_id", "supabase_uuid", "team_id", *FIELDS, "match_weight", "rank"))
