@@ -155,6 +155,11 @@ def mark_processed(staged: DataFrame, winners: DataFrame) -> DataFrame:
             .select(*staged.columns))
 
 
+def winning_members(staged: DataFrame, winners: DataFrame) -> DataFrame:
+    """Staging rows whose id is among a run's winning members."""
+    return staged.join(winners.select(F.col("member_id").alias("id")), "id", "left_semi")
+
+
 def golden_lineage(combined: DataFrame) -> DataFrame:
     """Per golden key: the members whose records have it, their best agents, and both as
     a JSON metadata object."""

@@ -22,12 +22,29 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Settings for large clusters: many shuffle partitions that adaptive execution coalesces
+# to ~256 MB each, skew splitting for a hot key (a team holding a large share of rows),
+# and broadcasts only of sides whose measured size is under 64 MB.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def build_session(app_name: str = "rosterline", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or fetch a session configured for the library.
 
-    On a cluster, pass no master and let spark-submit decide; set
-    ``spark.checkpoint.dir`` to a shared folder there.
+    On a cluster, pass no master and let spark-submit decide, pass ``CLUSTER_CONF`` as
+    ``extra``, and set ``spark.checkpoint.dir`` to a shared folder.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

@@ -24,13 +24,19 @@ DEFAULTS = {
 }
 
 
+# A value no delivered field holds, so only bare empty CSV fields read as NULL.
+CSV_NULL_SENTINEL = "\u0001"
+
+
 def read_delivered(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read delivered files of table ``name``. CSV files have a header and may quote
-    fields across lines; Parquet and JSON files are read by column name."""
+    fields across lines; a bare empty field is NULL and a quoted empty field is empty
+    text (the sentinel null value keeps the two apart). Parquet and JSON files are read
+    by column name."""
     prepare(spark)
     if fmt == "csv":
         return (spark.read.schema(SCHEMAS[name]).option("header", True).option("multiLine", True)
-                .option("escape", '"').csv(path))
+                .option("escape", '"').option("nullValue", CSV_NULL_SENTINEL).csv(path))
     if fmt == "json":
         return spark.read.schema(SCHEMAS[name]).json(path)
     return spark.read.parquet(path)

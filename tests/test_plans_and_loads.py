@@ -108,3 +108,26 @@ def test_stream_restart_stages_each_fingerprint_once(spark, scratch):
     assert golden.groupBy("full_name", "source_team_id").count().filter("count > 1").count() == 0
     incremental.run_to_end(spark, landing, store, checkpoint, drain=True)
     assert store.read(runs.STAGED).count() == staged.count()
+
+
+def test_csv_delivery_keeps_empty_text_apart_from_null(spark, scratch):
+    header = ",".join(SCHEMAS["company_info_raw"].fieldNames())
+    r1, r2, r3 = scenario.R(1), scenario.R(2), scenario.R(3)
+    members = '"[{""name"": ""Ann Bee""},\n {""name"": ""Cy""}]"'
+    lines = [header,
+             f"{r1},{scenario.TEAM(1)},site.example,,{members},,,,,,2026-01-01T00:00:00Z",
+             f'{r2},{scenario.TEAM(1)},"",,"",,,,,,2026-01-01T00:00:00Z',
+             f"{r3},,,,,,,,,,2026-01-01T00:00:00Z"]
+    os.makedirs(f"{scratch}/csv")
+    with open(f"{scratch}/csv/companies.csv", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    delivered = files.read_delivered(spark, f"{scratch}/csv", "company_info_raw", fmt="csv")
+    loaded, rejected = files.company_file_load(delivered, jobs.RUN_TS)
+    got = {r["research_uuid"]: r for r in loaded.collect()}
+    assert set(got) == {r1, r3}
+    assert got[r1]["team_members"] == '[{"name": "Ann Bee"},\n {"name": "Cy"}]' and got[r1]["team_page_url"] is None
+    assert got[r3]["team_members"] is None and got[r3]["website"] is None
+    assert [(r["research_uuid"], r["website"], r["reason"]) for r in rejected.collect()] == \
+        [(r2, "", "json:team_members")]
+    names = staging.member_fields(staging.flatten_members(loaded)).select("member_name").collect()
+    assert sorted(r["member_name"] for r in names) == ["Ann Bee", "Cy"]
