@@ -191,3 +191,24 @@ def test_write_breaking_a_rule_is_refused_and_logged(spark, staged_store, monkey
         runs.merge_batch(spark, staged_store, scenario.RUN1)
     assert staged_store.version(runs.GOLDEN) == before
     assert staged_store.read(runs.LOGS).first()["status"] == "failed"
+
+
+def test_results_ignore_row_order_and_partitioning(spark, scratch):
+    folder = scenario.write_scenario(scratch, odd=True, staged=scenario.existing_staged(),
+                                     golden=scenario.existing_golden(), logs=scenario.existing_logs())
+    names = ["hash_dedup", "best_match", "final_dedup", "merge_drain", "stage_members"]
+    baseline = {n: sorted(map(repr, getattr(jobs, n)(spark, folder).collect())) for n in names}
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        for n in names:
+            assert sorted(map(repr, getattr(jobs, n)(spark, folder).collect())) == baseline[n], n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    reversed_folder = f"{scratch}/reversed"
+    rows = list(reversed(scenario.odd_company_rows()))
+    scenario.write_scenario(reversed_folder, staged=scenario.existing_staged(), golden=scenario.existing_golden(),
+                            logs=scenario.existing_logs())
+    scenario.write_table(reversed_folder, "company_info_raw", rows)
+    for n in names:
+        assert sorted(map(repr, getattr(jobs, n)(spark, reversed_folder).collect())) == baseline[n], n
