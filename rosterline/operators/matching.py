@@ -144,8 +144,9 @@ def best_match(pending: DataFrame, agents: DataFrame) -> DataFrame:
     key. Members no rule matches are absent.
 
     Every rule joins members with the lowest agent per (team, token), so the work is
-    linear in members' tokens. The fuzzy rule runs on distinct trigram sets per team:
-    members or agents with identical sets are compared once.
+    linear in members' tokens. The fuzzy rule, the costliest, runs only for members no
+    higher rule matched, and on distinct trigram sets per team: members or agents with
+    identical sets are compared once.
     """
     email = (_member_items(pending, "email_normalized")
              .join(_lowest_agent(_agent_items(agents, "emails"), ["team_id", "item"]), ["team_id", "item"])
@@ -157,7 +158,10 @@ def best_match(pending: DataFrame, agents: DataFrame) -> DataFrame:
             .join(_lowest_agent(_agent_names(agents), ["team_id", "lname"]), ["team_id", "lname"])
             .select("member_id", "team_id", "a", F.lit(SCORE_NAME).alias("score")))
 
-    member_sets = (pending.select("team_id", "member_id", trigram.trigrams(F.col("member_name")).alias("tg"))
+    higher = email.unionByName(phone).unionByName(name)
+    # A higher rule always wins, so only members no higher rule matched need the fuzzy rule.
+    unsettled = pending.join(higher.select("member_id"), "member_id", "left_anti")
+    member_sets = (unsettled.select("team_id", "member_id", trigram.trigrams(F.col("member_name")).alias("tg"))
                    .filter(F.size("tg") > 0).withColumn("sid", _set_id()))
     agent_sets = _lowest_agent(
         agents.filter(F.col("full_name").isNotNull())
@@ -171,7 +175,7 @@ def best_match(pending: DataFrame, agents: DataFrame) -> DataFrame:
     fuzzy = (member_sets.select("team_id", "member_id", "sid").join(fuzzy_best, ["team_id", "sid"])
              .select("member_id", "team_id", "a", F.lit(SCORE_FUZZY).alias("score")))
 
-    candidates = email.unionByName(phone).unionByName(name).unionByName(fuzzy)
+    candidates = higher.unionByName(fuzzy)
     best = candidates.groupBy("member_id").agg(
         F.min(F.struct((-F.col("score")).alias("neg"), F.col("a.k").alias("k"),
                        F.col("a.supabase_uuid").alias("supabase_uuid"), "team_id")).alias("b"))
