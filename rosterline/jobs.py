@@ -16,9 +16,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.operators import matching, merge, staging
+from rosterline.functions import text
+from rosterline.operators import agents as agent_reports
+from rosterline.operators import graph, lookup, matching, merge, profile, quality, sketch, staging, weights
 from rosterline.plans import runs
-from rosterline.session import prepare, run_folder
+from rosterline.session import prepare, run_folder, shared_folder
+from rosterline.sources import files
 from rosterline.sources.schemas import SCHEMAS
 from rosterline.sources.store import TableStore
 from rosterline.sources.tables import read_folder, table_path
@@ -74,10 +77,9 @@ def named_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def company_domain(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.functions.text import company_domain as domain
     raw = _t(spark, folder, "company_info_raw")
     return raw.select(F.lower("research_uuid").alias("research_uuid"), "ingested_at", "website",
-                      domain(F.col("website")).alias("domain"))
+                      text.company_domain(F.col("website")).alias("domain"))
 
 
 def split_multivalue(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,17 +88,15 @@ def split_multivalue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_emails(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.functions.text import normalize_emails as emails
     fields = staging.member_fields(staging.flatten_members(_t(spark, folder, "company_info_raw")))
     return fields.select("research_uuid", "ingested_at", "source_position",
-                         emails(F.col("email_text")).alias("email_normalized"))
+                         text.normalize_emails(F.col("email_text")).alias("email_normalized"))
 
 
 def normalize_phones(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.functions.text import normalize_phones as phones
     fields = staging.member_fields(staging.flatten_members(_t(spark, folder, "company_info_raw")))
     return fields.select("research_uuid", "ingested_at", "source_position",
-                         phones(F.col("phone_text")).alias("phone_normalized"))
+                         text.normalize_phones(F.col("phone_text")).alias("phone_normalized"))
 
 
 def record_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,39 +252,32 @@ def _all_tables(spark, folder):
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import quality
     return quality.constraint_violations(_all_tables(spark, folder))
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import quality
     return quality.duplicate_keys(_all_tables(spark, folder))
 
 
 def golden_invariants(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import quality
     return quality.golden_invariants(_t(spark, folder, "new_unified_agents"))
 
 
 def processed_status(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import quality
     return quality.processed_status(_t(spark, folder, "unified_company_member"))
 
 
 def stuck_members(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import quality
     return quality.stuck_members(_t(spark, folder, "unified_company_member"))
 
 
 # ---- lookups and reports -------------------------------------------------------------
 
 def unified_count(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import lookup
     return lookup.unified_count(_t(spark, folder, "new_unified_agents"))
 
 
 def unified_preview(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import lookup
     return lookup.unified_preview(_t(spark, folder, "new_unified_agents"))
 
 
@@ -305,101 +298,81 @@ def sample_teams(golden: DataFrame, n: int = 3) -> list[str]:
 
 def team_roster(spark: SparkSession, folder: str) -> DataFrame:
     """Roster of the three lowest team ids, given upper-cased to show case is ignored."""
-    from rosterline.operators import lookup
     golden = _t(spark, folder, "new_unified_agents")
     return lookup.team_roster(golden, [t.upper() for t in sample_teams(golden)])
 
 
 def confidence_band(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import lookup
     return lookup.confidence_band(_t(spark, folder, "new_unified_agents"), 60, 80)
 
 
 def review_queue(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import lookup
     return lookup.review_queue(_t(spark, folder, "new_unified_agents"))
 
 
 def email_owners(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import lookup
     return lookup.email_owners(_t(spark, folder, "company_info_raw"), _t(spark, folder, "new_unified_agents"))
 
 
 def phone_owners(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import lookup
     return lookup.phone_owners(_t(spark, folder, "company_info_raw"), _t(spark, folder, "new_unified_agents"))
 
 
 def metadata_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import lookup
     return lookup.metadata_lookup(_t(spark, folder, "new_unified_agents"), "member_ids", None)
 
 
 def name_search(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import lookup
     return lookup.name_search(_t(spark, folder, "new_agents"), _t(spark, folder, "new_unified_agents"))
 
 
 def team_summary(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import lookup
     return lookup.team_summary(_t(spark, folder, "new_unified_agents"))
 
 
 def cross_team_contacts(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import lookup
     return lookup.cross_team_contacts(_t(spark, folder, "new_unified_agents"))
 
 
 # ---- profiles ------------------------------------------------------------------------
 
 def ingest_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import profile
     return profile.ingest_daily_volume(_t(spark, folder, "company_info_raw"))
 
 
 def approx_distinct_emails_by_team(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import profile
     return profile.approx_distinct_emails_by_team(_t(spark, folder, "unified_company_member"))
 
 
 def members_per_company_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import profile
     return profile.members_per_company_quantiles(_t(spark, folder, "company_info_raw"))
 
 
 def approx_top_email_domains(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import profile
     return profile.approx_top_email_domains(_t(spark, folder, "company_info_raw"))
 
 
 # ---- graphs, agents, models ----------------------------------------------------------
 
 def contact_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import graph
-    from rosterline.session import shared_folder
     shared_folder(spark)
     return graph.contact_clusters(_t(spark, folder, "new_unified_agents"))
 
 
 def approx_name_neighbors(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import sketch
-    from rosterline.session import shared_folder
     shared_folder(spark)
     return sketch.approx_name_neighbors(_t(spark, folder, "new_unified_agents"))
 
 
 def shared_agent_contacts(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import agents
-    return agents.shared_agent_contacts(_agents(spark, folder))
+    return agent_reports.shared_agent_contacts(_agents(spark, folder))
 
 
 def agent_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import agents
-    return agents.agent_near_duplicates(_agents(spark, folder))
+    return agent_reports.agent_near_duplicates(_agents(spark, folder))
 
 
 def match_weight_model(spark: SparkSession, folder: str) -> DataFrame:
-    from rosterline.operators import weights
     return weights.match_weight_model(spark, _pending(spark, folder), _agents(spark, folder))
 
 
@@ -407,7 +380,6 @@ def match_weight_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_file_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered company files; writes the bronze table and its quarantine."""
-    from rosterline.sources import files
     store = open_store(spark, folder, "company-load")
     loaded, rejected = files.company_file_load(
         files.read_delivered(spark, table_path(folder, "company_info_raw"), "company_info_raw"), RUN_TS)
@@ -417,7 +389,6 @@ def company_file_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def agent_file_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered agent files; writes the agent table and its quarantine."""
-    from rosterline.sources import files
     store = open_store(spark, folder, "agent-load")
     loaded, rejected = files.agent_file_load(
         files.read_delivered(spark, table_path(folder, "new_agents"), "new_agents"), RUN_TS)
@@ -435,7 +406,6 @@ def golden_pipeline(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_weight_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate member-agent pairs ranked per member by their learned match weight."""
-    from rosterline.operators import weights
     pending, agents = _pending(spark, folder), _agents(spark, folder)
     return weights.ranked_candidates(weights.candidate_pairs(pending, agents),
                                      weights.match_weight_model(spark, pending, agents))
