@@ -151,3 +151,30 @@ def test_similarity_join_equals_brute_force(spark, threshold):
     assert got == want
     self_pairs = {(r["lid"], r["rid"]) for r in similarity_join(left, None, ["team"], threshold, "id").collect()}
     assert self_pairs == {(a, b) for a, b in want if a < b}
+
+
+def test_weight_ranking_covers_every_scored_pair(spark, scratch):
+    from tests import scenario
+    from rosterline import jobs
+    from rosterline.operators import matching
+    from rosterline.plans import runs
+    from rosterline.sources.schemas import SCHEMAS
+    from rosterline.sources.store import TableStore
+    from rosterline.sources.tables import table_path
+    folder = scenario.write_scenario(scratch)
+    store = TableStore(spark, f"{scratch}/store", {n: table_path(folder, n) for n in SCHEMAS})
+    staged = runs.stage(spark, store, scenario.T0)
+    pending, agents = matching.pending_members(staged), matching.eligible_agents(store.read(runs.AGENTS))
+    pairs = weights.candidate_pairs(pending, agents)
+    model = weights.match_weight_model(spark, pending, agents)
+    ranked = weights.ranked_candidates(pairs, model).collect()
+    scored = {(r["member_id"], r["supabase_uuid"]) for r in matching.scored_pairs(pending, agents).collect()}
+    assert scored <= {(r["member_id"], r["supabase_uuid"]) for r in ranked}
+    by_member = {}
+    for r in ranked:
+        by_member.setdefault(r["member_id"], []).append(r)
+    for rows in by_member.values():
+        rows.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+        assert all(a["match_weight"] >= b["match_weight"] for a, b in zip(rows, rows[1:]))
+    assert jobs.RUN_TS is not None
