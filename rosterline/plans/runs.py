@@ -153,13 +153,14 @@ def merge_until_settled(spark: SparkSession, store: TableStore, run_ts: dt.datet
 
 
 def stage(spark: SparkSession, store: TableStore, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Stage one against the current staging table; writes and returns the new state."""
+    """Stage one against the current staging table: appends the new fingerprints
+    (existing rows are never rewritten) and returns the whole new state."""
     run_ts = run_ts or now()
     staged = store.read(STAGED)
     added = staging.new_staging_rows(staging.staging_delta(store.read(RAW), staged), run_ts)
     added = store.write(f"_runs/staged-{run_ts:%Y%m%dT%H%M%S%f}", added)
     check_before_write(STAGED, added)
-    return store.write(STAGED, staged.select(*staging.STAGING_COLUMNS).unionByName(added))
+    return store.append(STAGED, added)
 
 
 def full_run(spark: SparkSession, store: TableStore, run_ts: dt.datetime | None = None) -> DataFrame:

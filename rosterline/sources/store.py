@@ -6,6 +6,10 @@ file commit writes ``_SUCCESS`` last, so a folder without it is an unfinished wr
 stopped job) and is never read. The current state of a table is its newest finished
 folder, or the table's initial source when nothing has been written yet.
 
+Inserts that leave existing rows alone (stage one) append instead: the new folder
+``v<n>-on-<m>`` holds only the new rows and means "version m plus these rows". A full
+write starts a new chain, and a chain is compacted into a full write once it grows long.
+
 A job writes the golden table, then the staging table, then the run log. Every write is
 a whole new state computed from the previous one, and the merge is idempotent apart
 from timestamps, so rerunning a stopped job reaches the state of a clean run.
@@ -19,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.sources.tables import read_table
 
-_VERSION = re.compile(r"^v(\d+)$")
+_VERSION = re.compile(r"^v(\d+)(?:-on-(\d+))?$")
+# Appended folders read on top of one full snapshot before a write compacts them.
+MAX_CHAIN = 32
 
 
 class TableStore:
@@ -33,43 +39,72 @@ class TableStore:
         self._path_cls = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path_cls(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _versions(self, name: str) -> list[tuple[int, bool]]:
+    def _versions(self, name: str) -> dict[int, tuple[bool, int | None, str]]:
+        """Every numbered folder of ``name``: finished?, the version it extends, its name."""
         folder = self._path_cls(f"{self.root}/{name}")
         if not self._fs.exists(folder):
-            return []
-        found = []
+            return {}
+        found = {}
         for status in self._fs.listStatus(folder):
             match = _VERSION.match(status.getPath().getName())
             if status.isDirectory() and match:
                 done = self._fs.exists(self._path_cls(status.getPath(), "_SUCCESS"))
-                found.append((int(match.group(1)), done))
-        return sorted(found)
+                base = int(match.group(2)) if match.group(2) is not None else None
+                found[int(match.group(1))] = (done, base, status.getPath().getName())
+        return found
 
     def version(self, name: str) -> int:
         """Number of the newest finished snapshot of ``name``; 0 when there is none."""
-        finished = [n for n, done in self._versions(name) if done]
-        return finished[-1] if finished else 0
+        finished = [n for n, (done, _, _) in self._versions(name).items() if done]
+        return max(finished) if finished else 0
 
-    def path(self, name: str) -> str:
-        """Path of the current state of ``name``."""
+    def paths(self, name: str) -> list[str]:
+        """Folders that together hold the current state of ``name``, oldest first: a
+        full snapshot (or the initial source) and the appends made on top of it."""
+        versions = self._versions(name)
         current = self.version(name)
-        if current:
-            return f"{self.root}/{name}/v{current:06d}"
+        chain = []
+        while current:
+            _, base, folder = versions[current]
+            chain.append(f"{self.root}/{name}/{folder}")
+            if base is None:
+                return chain[::-1]
+            current = base
         if name not in self.sources:
             raise KeyError(f"table {name!r} has neither a snapshot nor a source")
-        return self.sources[name]
+        chain.append(self.sources[name])
+        return chain[::-1]
+
+    def path(self, name: str) -> str:
+        """Path of the current state of ``name`` when it is one folder."""
+        found = self.paths(name)
+        if len(found) != 1:
+            raise ValueError(f"table {name!r} is held in {len(found)} folders")
+        return found[0]
 
     def read(self, name: str) -> DataFrame:
         """The current state of ``name`` under its declared schema."""
-        return read_table(self.spark, self.path(name), name)
+        return read_table(self.spark, self.paths(name), name)
+
+    def _next(self, name: str) -> int:
+        existing = list(self._versions(name))
+        return (max(existing) if existing else 0) + 1
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next snapshot of ``name`` and return it, read back.
+        """Write ``df`` as the next full snapshot of ``name`` and return it, read back.
 
         The number is past every existing folder, finished or not, so a folder left by a
         stopped write is neither reused nor read.
         """
-        existing = [n for n, _ in self._versions(name)]
-        target = f"{self.root}/{name}/v{(max(existing) if existing else 0) + 1:06d}"
+        target = f"{self.root}/{name}/v{self._next(name):06d}"
         df.write.mode("errorifexists").parquet(target)
-        return read_table(self.spark, target, name)
+        return read_table(self.spark, [target], name)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to ``name`` without rewriting it; returns the whole new state.
+        A long chain of appends is compacted into one full snapshot instead."""
+        if len(self.paths(name)) >= MAX_CHAIN:
+            return self.write(name, self.read(name).unionByName(rows))
+        target = f"{self.root}/{name}/v{self._next(name):06d}-on-{self.version(name):06d}"
+        rows.write.mode("errorifexists").parquet(target)
+        return self.read(name)

@@ -16,14 +16,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a Parquet table and project it onto its declared schema.
+def read_table(spark: SparkSession, path: str | list[str], name: str) -> DataFrame:
+    """Read a Parquet table (one folder or several) and project it onto its declared
+    schema.
 
     Missing columns come back as typed NULLs, extra columns are dropped, and column
     order follows the declaration, so later unions by name line up.
     """
     prepare(spark)
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(*([path] if isinstance(path, str) else path))
     if name not in SCHEMAS:
         return df
     schema = SCHEMAS[name]

@@ -33,7 +33,8 @@ def stage_batch(store: TableStore, batch: DataFrame, drain: bool) -> None:
     spark = store.spark
     run_ts = runs.now()
     staged = store.read(runs.STAGED)
-    store.write(runs.STAGED, staging.stage_members(batch.select(*staging.RAW_COLUMNS), staged, run_ts))
+    delta = staging.staging_delta(batch.select(*staging.RAW_COLUMNS), staged)
+    store.append(runs.STAGED, staging.new_staging_rows(delta, run_ts))
     if drain:
         runs.merge_drain(spark, store, run_ts)
 

@@ -131,3 +131,21 @@ def test_csv_delivery_keeps_empty_text_apart_from_null(spark, scratch):
         [(r2, "", "json:team_members")]
     names = staging.member_fields(staging.flatten_members(loaded)).select("member_name").collect()
     assert sorted(r["member_name"] for r in names) == ["Ann Bee", "Cy"]
+
+
+def test_store_appends_chain_and_compact(spark, scratch, monkeypatch):
+    from rosterline.sources import store as store_module
+    folder = scenario.write_scenario(f"{scratch}/tables", staged=scenario.existing_staged())
+    store = TableStore(spark, f"{scratch}/store", {n: table_path(folder, n) for n in SCHEMAS})
+    base = store.read(runs.STAGED)
+    one = base.limit(1).withColumn("record_hash", F.lit("h1"))
+    store.append(runs.STAGED, one)
+    store.append(runs.STAGED, one.withColumn("record_hash", F.lit("h2")))
+    assert len(store.paths(runs.STAGED)) == 3
+    assert store.read(runs.STAGED).count() == base.count() + 2
+    monkeypatch.setattr(store_module, "MAX_CHAIN", 3)
+    store.append(runs.STAGED, one.withColumn("record_hash", F.lit("h3")))
+    assert len(store.paths(runs.STAGED)) == 1
+    assert sorted(r[0] for r in store.read(runs.STAGED).select("record_hash").collect())[-3:] == ["h1", "h2", "h3"]
+    store.write(runs.STAGED, store.read(runs.STAGED).limit(2))
+    assert store.read(runs.STAGED).count() == 2

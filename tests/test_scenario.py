@@ -156,6 +156,8 @@ def test_unfinished_snapshot_is_ignored(spark, staged_store):
     staged = runs.stage(spark, staged_store, scenario.RUN1)
     assert staged_store.version(runs.STAGED) == version + 2
     assert staged.count() == 11
+    first = runs.merge_batch(spark, staged_store, scenario.RUN1)
+    assert len(staged_store.paths(runs.STAGED)) == 1 and first.staged.count() == 11
 
 
 def test_queries_match_reference_sql(spark, scratch):
