@@ -75,10 +75,11 @@ def candidate_records(spark: SparkSession, store: TableStore, tag: str) -> DataF
     return store.write(f"_runs/{tag}", combined)
 
 
-def _logged(spark: SparkSession, store: TableStore, body) -> RunResult:
+def _logged(spark: SparkSession, store: TableStore, body, started: dt.datetime | None = None) -> RunResult:
     """Run ``body(run_id)`` between a 'running' and a final log row. A failure is logged
-    as 'failed' with its message and raised again."""
-    started = now()
+    as 'failed' with its message and raised again. ``started`` is when the run began,
+    if that was before this call."""
+    started = started or now()
     run_id = next_run_id(store.read(LOGS))
     write_log(store, log_row(spark, run_id, started, None, None, "running"))
     try:
@@ -97,7 +98,7 @@ def _upsert_checked(store: TableStore, batch: DataFrame, run_ts: dt.datetime) ->
 
 
 def merge_batch(spark: SparkSession, store: TableStore, run_ts: dt.datetime | None = None,
-                lineage: bool = False) -> RunResult:
+                lineage: bool = False, started: dt.datetime | None = None) -> RunResult:
     """One merge run: upsert one record per exact name and team, mark the winners
     processed and log the run with the number of members it marked. With ``lineage``,
     inserted records get the ids of the members and agents that fed them as metadata
@@ -114,7 +115,7 @@ def merge_batch(spark: SparkSession, store: TableStore, run_ts: dt.datetime | No
         staged = store.write(STAGED, merge.mark_processed(store.read(STAGED), winners))
         return golden, staged, winners.count()
 
-    return _logged(spark, store, body)
+    return _logged(spark, store, body, started)
 
 
 def merge_drain(spark: SparkSession, store: TableStore, run_ts: dt.datetime | None = None,
@@ -178,4 +179,4 @@ def full_run(spark: SparkSession, store: TableStore, run_ts: dt.datetime | None
         run_id = next_run_id(store.read(LOGS))
         write_log(store, log_row(spark, run_id, started, now(), None, "failed", str(exc)[:2000]))
         raise
-    return merge_batch(spark, store, run_ts).log
+    return merge_batch(spark, store, run_ts, started=started).log

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterline import jobs
-from rosterline.operators import matching, merge
+from rosterline.operators import matching, merge, staging
 from rosterline.plans import runs
 from rosterline.sources.schemas import SCHEMAS
 from rosterline.sources.store import TableStore
@@ -214,3 +214,25 @@ def test_results_ignore_row_order_and_partitioning(spark, scratch):
     scenario.write_table(reversed_folder, "company_info_raw", rows)
     for n in names:
         assert sorted(map(repr, getattr(jobs, n)(spark, reversed_folder).collect())) == baseline[n], n
+
+
+def test_full_run_logs_the_whole_run(spark, scratch, monkeypatch):
+    folder = scenario.write_scenario(scratch, logs=scenario.existing_logs())
+    store = store_for(spark, folder, f"{scratch}/store")
+    original = staging.stage_members
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("stage stopped")
+
+    monkeypatch.setattr(staging, "staging_delta", broken)
+    with pytest.raises(RuntimeError):
+        runs.full_run(spark, store, scenario.RUN1)
+    failed = store.read(runs.LOGS).filter(F.col("id") == 9).first()
+    assert (failed["status"], failed["error_message"], failed["total_processed"]) == ("failed", "stage stopped", None)
+    monkeypatch.undo()
+    assert staging.stage_members is original
+    before = scenario.T0.replace(year=2030)
+    row = runs.full_run(spark, store, scenario.RUN1).first()
+    assert (row["id"], row["status"], row["total_processed"], row["error_message"]) == (10, "completed", 9, None)
+    assert row["started_at"] <= row["finished_at"] < before.replace(tzinfo=None)
+    assert store.read(runs.STAGED).count() == 11
