@@ -158,8 +158,16 @@ def best_match(pending: DataFrame, agents: DataFrame) -> DataFrame:
             .join(_lowest_agent(_agent_names(agents), ["team_id", "lname"]), ["team_id", "lname"])
             .select("member_id", "team_id", "a", F.lit(SCORE_NAME).alias("score")))
 
-    higher = email.unionByName(phone).unionByName(name)
-    # A higher rule always wins, so only members no higher rule matched need the fuzzy rule.
+    def best_of(candidates):
+        best = candidates.groupBy("member_id").agg(
+            F.min(F.struct((-F.col("score")).alias("neg"), F.col("a.k").alias("k"),
+                           F.col("a.supabase_uuid").alias("supabase_uuid"), "team_id")).alias("b"))
+        return best.select("member_id", F.col("b.supabase_uuid").alias("supabase_uuid"),
+                           F.col("b.team_id").alias("team_id"), (-F.col("b.neg")).cast("int").alias("score"))
+
+    higher = best_of(email.unionByName(phone).unionByName(name))
+    # A higher rule always wins, so only members no higher rule matched need the fuzzy
+    # rule, and its winners are disjoint from the others.
     unsettled = pending.join(higher.select("member_id"), "member_id", "left_anti")
     member_sets = (unsettled.select("team_id", "member_id", trigram.trigrams(F.col("member_name")).alias("tg"))
                    .filter(F.size("tg") > 0).withColumn("sid", _set_id()))
@@ -173,14 +181,9 @@ def best_match(pending: DataFrame, agents: DataFrame) -> DataFrame:
     fuzzy_best = (set_pairs.join(agent_sets.select("team_id", F.col("sid").alias("rid"), "a"), ["team_id", "rid"])
                   .groupBy("team_id", F.col("lid").alias("sid")).agg(F.min("a").alias("a")))
     fuzzy = (member_sets.select("team_id", "member_id", "sid").join(fuzzy_best, ["team_id", "sid"])
-             .select("member_id", "team_id", "a", F.lit(SCORE_FUZZY).alias("score")))
-
-    candidates = higher.unionByName(fuzzy)
-    best = candidates.groupBy("member_id").agg(
-        F.min(F.struct((-F.col("score")).alias("neg"), F.col("a.k").alias("k"),
-                       F.col("a.supabase_uuid").alias("supabase_uuid"), "team_id")).alias("b"))
-    return best.select("member_id", F.col("b.supabase_uuid").alias("supabase_uuid"),
-                       F.col("b.team_id").alias("team_id"), (-F.col("b.neg")).cast("int").alias("score"))
+             .select("member_id", F.col("a.supabase_uuid").alias("supabase_uuid"), "team_id",
+                     F.lit(SCORE_FUZZY).alias("score")))
+    return higher.unionByName(fuzzy)
 
 
 def best_match_from_pairs(pairs: DataFrame) -> DataFrame:
