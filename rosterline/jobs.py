@@ -212,8 +212,11 @@ def golden_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def golden_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What one merge run would insert or update. The run's winners feed both the upsert
+    and the comparison, so they are checkpointed once rather than matched twice."""
+    shared_folder(spark)
     before = _t(spark, folder, "new_unified_agents")
-    winners = merge.final_dedup(_combined(spark, folder))
+    winners = merge.final_dedup(_combined(spark, folder)).checkpoint()
     return merge.golden_changes(before, merge.upsert_golden(before, winners, RUN_TS), winners)
 
 
