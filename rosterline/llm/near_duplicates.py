@@ -235,4 +235,4 @@ def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = docs.select(F.struct("*").alias("row"), id_key(id_col).alias("id"), F.xxhash64(text_col).alias("tag"))
     worded = F.coalesce(F.col("row")[text_col].rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     kept = rows.filter(worded).join(first.select("first.*"), ["id", "tag"], "left_semi").dropDuplicates(["id", "tag"])
-    return kept.union(rows.filter(~worded)).select("row.*")
+    return kept.unionByName(rows.filter(~worded)).select("row.*")

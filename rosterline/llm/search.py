@@ -29,7 +29,7 @@ QUERIES_PER_BLOCK = 512
 CANDIDATES = 4            # rescore once so many times k vectors are left for a query
 
 INDEX = ("block long, ids binary, width long, "
-         "segments array<struct<level long, rows binary, dims binary, impacts binary>>")
+         "segments array<struct<dims binary, impacts binary, level long, rows binary>>")
 QUERIES = "query_block long, query_ids binary, query_width long, queries binary"
 FOUND = "query_id long, vec_id long, score long"
 
