@@ -31,7 +31,7 @@ RANGE_BYTES = 24 << 20
 
 PACKET = ("bucket int, ids array<long>, tags array<long>, sizes array<int>, "
           "fresh_at binary, fresh_hash binary, known_at binary")
-REPEATS = "id long, tag long, starts array<int>"
+REPEATS = "id long, tag long, start int"
 
 
 def _pack(places: np.ndarray) -> bytes:
@@ -84,33 +84,36 @@ def _packets(window: int, n_buckets: int):
     return pack
 
 
+def _places(row: dict, column: str, which: np.ndarray | slice) -> np.ndarray:
+    """Document and first word of some of a packet's windows: rows of id, tag and start."""
+    at = _unpack(row[column].as_py())[which]
+    ids, tags, sizes = (row[c].values.to_numpy() for c in ("ids", "tags", "sizes"))
+    ends = np.cumsum(sizes)
+    doc = np.searchsorted(ends, at, "right")
+    return np.stack((ids[doc], tags[doc], at - (ends - sizes)[doc]))
+
+
 def _later_windows(packets: pa.Table) -> pa.Table:
     """Of all windows in one hash range, those that an equal one precedes."""
-    fresh, known, hashes = [], [], []
-    for row in packets.to_batches():
-        for ids, tags, sizes, fresh_at, fresh_hash, known_at in zip(*(row[c] for c in row.schema.names[1:])):
-            ids, tags, sizes = (x.values.to_numpy() for x in (ids, tags, sizes))
-            ends = np.cumsum(sizes)
-            for packed, into in ((fresh_at, fresh), (known_at, known)):
-                at = _unpack(packed.as_py())
-                doc = np.searchsorted(ends, at, "right")
-                into.append(np.stack((ids[doc], tags[doc], at - (ends - sizes)[doc])))
-            hashes.append(np.frombuffer(fresh_hash.as_py(), np.uint64))
-    fresh, known, hashes = np.concatenate(fresh, 1), np.concatenate(known, 1), np.concatenate(hashes)
+    rows = [{c: batch[c][i] for c in batch.schema.names} for batch in packets.to_batches() for i in range(len(batch))]
+    hashes = [np.frombuffer(row["fresh_hash"].as_py(), np.uint64) for row in rows]
+    edges = np.cumsum([0, *map(len, hashes)])
+    hashes = np.concatenate(hashes)
     order = np.argsort(hashes)
     same = hashes[order[1:]] == hashes[order[:-1]]
-    shared = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
-    fresh, hashes = fresh[:, shared], hashes[shared]
+    shared = np.zeros(len(hashes), bool)
+    shared[order[1:][same]] = shared[order[:-1][same]] = True
+    del order, same
+    fresh = np.concatenate([_places(row, "fresh_at", shared[lo:hi]) for row, lo, hi in zip(rows, edges, edges[1:])], 1)
+    hashes = hashes[shared]
     order = np.lexsort((fresh[2], fresh[1], fresh[0], hashes))
     fresh, hashes = fresh[:, order], hashes[order]
-    begins = np.concatenate(([True], hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, bool)
+    begins = np.ones(len(hashes), bool)
+    begins[1:] = hashes[1:] != hashes[:-1]
     first = fresh[:, begins][:, np.cumsum(begins) - 1]
-    found = np.concatenate((fresh[:, (fresh != first).any(0)], known), 1)
-    found = found[:, np.lexsort(found[::-1])]
-    new = np.concatenate(([True], (found[:2, 1:] != found[:2, :-1]).any(0))) if found.shape[1] else np.zeros(0, bool)
-    edges = np.append(np.flatnonzero(new), found.shape[1])
-    return pa.table({"id": found[0, new], "tag": found[1, new],
-                     "starts": lists(found[2].astype(np.int32), np.diff(edges), pa.int32())})
+    known = [_places(row, "known_at", slice(None)) for row in rows]
+    found = np.concatenate((fresh[:, (fresh != first).any(0)], *known), 1)
+    return pa.table({"id": found[0], "tag": found[1], "start": found[2].astype(np.int32)})
 
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -121,7 +124,7 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     size = text.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     packets = text.mapInArrow(_packets(window, 1 + size // RANGE_BYTES), PACKET)
     return (packets.groupBy("bucket").applyInArrow(_later_windows, REPEATS)
-            .groupBy("id", "tag").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+            .groupBy("id", "tag").agg(F.collect_list("start").alias("starts")))
 
 
 def _cut(window: int):
