@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,13 +29,14 @@ from rosterline.llm.words import lists
 # How the vocabulary's authors split text before merging.
 PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# A single space between two visible characters always begins a new pretoken, so text can
-# be cut there without looking further. Unicode white space, as the pattern above has it.
+# A space after a visible character always begins a new pretoken, so text can be cut there
+# without looking further. Unicode white space, as the pattern above has it.
 _SPACE = r"\s\x0B\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-UNIT_EDGE = f"(?<=[^{_SPACE}])(?= [^{_SPACE}])"
+UNIT_EDGE = f"(?= )(?<=[^{_SPACE}])"
 
 NO_RANK = np.int32(-1)
-MAX_BATCH_SYMBOLS = 1 << 22
+MAX_BATCH_SYMBOLS = 1 << 21
+ROWS_AT_ONCE = 512
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -102,7 +104,7 @@ class Merges:
         fences = np.cumsum(sizes + 1) - 1
         token[fences] = self.fence
         n = len(token)
-        before, after = np.arange(-1, n - 1), np.arange(1, n + 1)
+        before, after = np.arange(-1, n - 1, dtype=np.int32), np.arange(1, n + 1, dtype=np.int32)
         after[-1] = n - 1
         rank = np.full(n, NO_RANK, np.int32)
         rank[:-1] = self.rank_of(token[:-1], token[1:])
@@ -150,7 +152,7 @@ class Merges:
         keep = token >= 0
         keep[fences] = False
         word_of = np.repeat(np.arange(len(words)), sizes + 1)[keep]
-        counts, ids = np.bincount(word_of, minlength=len(words)), token[keep]
+        counts, ids = np.bincount(word_of, minlength=len(words)), token[keep].astype(np.int32)
         if odd:  # a lower rank turned up late: such words are merged again on their own
             return self._again(words, ids, counts, np.unique(np.searchsorted(fences, np.concatenate(odd))))
         return ids, counts
@@ -158,7 +160,7 @@ class Merges:
     def _again(self, words, ids, counts, which):
         parts = np.split(ids, np.cumsum(counts)[:-1])
         for w in which.tolist():
-            parts[w] = np.array(self.merge_one(words[w]), np.int64)
+            parts[w] = np.array(self.merge_one(words[w]), np.int32)
         return np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
 
 
@@ -197,7 +199,7 @@ def _encode_units(units: pa.Array, merges: Merges, pattern) -> tuple[np.ndarray,
         done = merges.replay(group)
         ids.append(done[0]), counts.append(done[1])
     if not ids:
-        return np.zeros(0, np.int64), np.zeros(len(units), np.int64)
+        return np.zeros(0, np.int32), np.zeros(len(units), np.int64)
     flat, sizes = _gather(np.concatenate(ids), np.concatenate(counts), which)
     total = np.concatenate(([0], np.cumsum(sizes)))
     edges = np.concatenate(([0], np.cumsum(n_pieces)))
@@ -214,11 +216,15 @@ def encode(text: str | Column, ranks: dict[bytes, int], pattern: str = PRETOKEN)
             flat = units.flatten().dictionary_encode()
             ids, counts = _encode_units(flat.dictionary, merges, split)
             which = flat.indices.to_numpy(zero_copy_only=False)
-            per_text = units.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            edges = np.concatenate(([0], np.cumsum(per_text)))
-            values, sizes = _gather(ids.astype(np.int32), counts, which)
-            total = np.concatenate(([0], np.cumsum(sizes)))
-            yield lists(values, np.diff(total[edges]), pa.int32())
+            edges = np.concatenate(([0], np.cumsum(units.value_lengths().to_numpy(zero_copy_only=False))))
+            del flat
+            out = [pa.array([], pa.list_(pa.int32()))]
+            for row in range(0, len(units), ROWS_AT_ONCE):
+                cut = edges[row: row + ROWS_AT_ONCE + 1]
+                values, sizes = _gather(ids, counts, which[cut[0]: cut[-1]])
+                total = np.concatenate(([0], np.cumsum(sizes)))
+                out.append(lists(values, np.diff(total[cut - cut[0]]), pa.int32()))
+            yield pa.concat_arrays(out)
 
     text = F.col(text) if isinstance(text, str) else text
     return merge_units(F.split(F.coalesce(text, F.lit("")), UNIT_EDGE, -1))
@@ -235,13 +241,15 @@ def decode(ids: str | Column, ranks: dict[bytes, int]) -> Column:
         sizes = np.fromiter((len(t) if t else 0 for t in table), np.int64, len(table))
         data = np.frombuffer(b"".join(t for t in table if t), np.uint8)
         for batch in batches:
-            which = batch.flatten().to_numpy(zero_copy_only=False)
-            out, lengths = _gather(data, sizes, which)
-            per_row = batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            total = np.concatenate(([0], np.cumsum(lengths)))
-            bounds = total[np.concatenate(([0], np.cumsum(per_row)))].astype(np.int64)
-            rows = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(bounds), pa.py_buffer(out)])
-            missing = batch.is_null()
-            yield pa.compute.if_else(missing, pa.scalar(None, pa.large_binary()), rows).cast(pa.binary())
+            out = [pa.array([], pa.binary())]
+            for row in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(row, ROWS_AT_ONCE)
+                text, lengths = _gather(data, sizes, part.flatten().to_numpy(zero_copy_only=False))
+                per_row = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                total = np.concatenate(([0], np.cumsum(lengths)))
+                bounds = total[np.concatenate(([0], np.cumsum(per_row)))]
+                rows = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(bounds), pa.py_buffer(text)])
+                out.append(pc.if_else(part.is_null(), None, rows.cast(pa.binary())))
+            yield pa.concat_arrays(out)
 
     return join_tokens(F.col(ids) if isinstance(ids, str) else ids)

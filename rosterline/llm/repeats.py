@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -156,7 +157,7 @@ def _cut(window: int):
                 None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(words.data[stays])]).cast(pa.string()))
         kept = pa.concat_arrays(kept) if kept else pa.array([], pa.string())
         count = [pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (n_words, n_removed)]
-        return pa.StructArray.from_arrays([pa.compute.if_else(texts.is_null(), None, kept), *count],
+        return pa.StructArray.from_arrays([pc.if_else(texts.is_null(), None, kept), *count],
                                           names=["text", "n_words", "n_removed"])
     return cut
 
