@@ -36,7 +36,7 @@ UNIT_EDGE = f"(?= )(?<=[^{_SPACE}])"
 
 NO_RANK = np.int32(-1)
 MAX_BATCH_SYMBOLS = 1 << 21
-ROWS_AT_ONCE = 512
+ROWS_AT_ONCE = 3072
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -180,7 +180,7 @@ def _gather(values: np.ndarray, counts: np.ndarray, which: np.ndarray) -> tuple[
     return values[at], sizes
 
 
-def _encode_units(units: pa.Array, merges: Merges, pattern) -> tuple[np.ndarray, np.ndarray]:
+def _encode_distinct(units: pa.Array, merges: Merges, pattern) -> tuple[np.ndarray, np.ndarray]:
     """Token ids and their number for each distinct unit of text."""
     pieces = [pattern.findall(u) for u in units.to_pylist()]
     n_pieces = np.fromiter(map(len, pieces), np.int64, len(pieces))
@@ -206,25 +206,26 @@ def _encode_units(units: pa.Array, merges: Merges, pattern) -> tuple[np.ndarray,
     return flat, np.diff(total[edges])
 
 
+def encode_units(units: pa.Array, merges: Merges, pattern) -> pa.Array:
+    """Token ids of texts that are given as lists of units."""
+    flat = units.flatten().dictionary_encode()
+    ids, counts = _encode_distinct(flat.dictionary, merges, pattern)
+    which = flat.indices.to_numpy(zero_copy_only=False)
+    edges = np.concatenate(([0], np.cumsum(units.value_lengths().to_numpy(zero_copy_only=False))))
+    values, sizes = _gather(ids, counts, which)
+    total = np.concatenate(([0], np.cumsum(sizes)))
+    return lists(values, np.diff(total[edges]), pa.int32())
+
+
 def encode(text: str | Column, ranks: dict[bytes, int], pattern: str = PRETOKEN) -> Column:
     """Token ids (array of int) of a text column, without special tokens."""
 
     @F.arrow_udf("array<int>")
     def merge_units(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         merges, split = Merges(ranks), regex.compile(pattern)
-        for units in batches:
-            flat = units.flatten().dictionary_encode()
-            ids, counts = _encode_units(flat.dictionary, merges, split)
-            which = flat.indices.to_numpy(zero_copy_only=False)
-            edges = np.concatenate(([0], np.cumsum(units.value_lengths().to_numpy(zero_copy_only=False))))
-            del flat
-            out = [pa.array([], pa.list_(pa.int32()))]
-            for row in range(0, len(units), ROWS_AT_ONCE):
-                cut = edges[row: row + ROWS_AT_ONCE + 1]
-                values, sizes = _gather(ids, counts, which[cut[0]: cut[-1]])
-                total = np.concatenate(([0], np.cumsum(sizes)))
-                out.append(lists(values, np.diff(total[cut - cut[0]]), pa.int32()))
-            yield pa.concat_arrays(out)
+        for batch in batches:
+            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(
+                encode_units(batch.slice(row, ROWS_AT_ONCE), merges, split) for row in range(0, len(batch), ROWS_AT_ONCE))])
 
     text = F.col(text) if isinstance(text, str) else text
     return merge_units(F.split(F.coalesce(text, F.lit("")), UNIT_EDGE, -1))
