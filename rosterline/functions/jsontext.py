@@ -15,10 +15,18 @@ from rosterline.functions.text import _col, empty_strings
 # The kinds a JSON value can have.
 JSON_KINDS = ["object", "string", "number", "boolean", "null", "array"]
 
+_END = "end of text"
+
 
 def parse(text) -> Column:
-    """Variant of JSON text; NULL for SQL NULL and for text that is not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """Variant of JSON text; NULL for SQL NULL and for text that is not valid JSON.
+
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed
+    as the first of two array items, and counts only if the second one comes out last.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]')))
+    alone = (F.size(F.try_variant_get(both, "$", "array<variant>")) == 2) & (F.try_variant_get(both, "$[1]", "string") == _END)
+    return F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def variant_array(value) -> Column:
@@ -47,14 +55,6 @@ def kind(value) -> Column:
             .otherwise("number"))
 
 
-def text_kind(text) -> Column:
-    """Problem class of JSON text: 'null' (SQL NULL), 'invalid', or the JSON kind."""
-    v = parse(text)
-    return (F.when(_col(text).isNull(), "null")
-            .when(v.isNull(), "invalid")
-            .otherwise(kind(v)))
-
-
 def string_array(text) -> Column:
     """Items of a JSON array as text, order and repeats kept, JSON null items as NULL;
     an empty array for NULL, invalid or non-array text."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterline.functions.text import _col
 
 # A UUID: 8-4-4-4-12 hex digits, any case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def is_uuid(text) -> Column:

@@ -105,7 +105,9 @@ def record_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hash_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.hash_dedup(staging.normalized_members(_t(spark, folder, "company_info_raw")))
+    people = staging.hash_dedup(staging.normalized_members(_t(spark, folder, "company_info_raw")))
+    return people.select("record_hash", "research_uuid", "source_position", "ingested_at", "team_id", "member_name",
+                         "email_normalized", "phone_normalized", "member_designation")
 
 
 def staging_delta(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterline.functions import text, trigram
+from rosterline.operators.matching import team_candidate_counts
 from rosterline.operators.similarity import similarity_join
 
 FIELDS = ["email", "phone", "name_exact", "name_fuzzy"]
@@ -62,13 +63,15 @@ def candidate_pairs(pending: DataFrame, agents: DataFrame) -> DataFrame:
         .alias("name_fuzzy"))
 
 
-def estimate(patterns: list[tuple[tuple[int, ...], int]], iterations: int = 500, tol: float = 1e-10):
+def estimate(patterns: list[tuple[tuple[int, ...], int]], iterations: int = 20000, tol: float = 1e-9):
     """EM for a two-class mixture of independent Bernoulli fields, on pattern counts.
     Returns (match share, m per field, u per field)."""
     k = len(FIELDS)
     p, m, u = 0.1, [0.9] * k, [0.1] * k
     eps = 1e-6
-    total = sum(n for _, n in patterns) or 1
+    total = sum(n for _, n in patterns)
+    if not total:
+        return p, m, u
     for _ in range(iterations):
         gm = []
         for g, n in patterns:
@@ -85,18 +88,23 @@ def estimate(patterns: list[tuple[tuple[int, ...], int]], iterations: int = 500,
         delta = abs(new_p - p) + sum(abs(a - b) for a, b in zip(new_m, m)) + sum(abs(a - b) for a, b in zip(new_u, u))
         p, m, u = new_p, new_m, new_u
         if delta < tol:
-            break
-    return p, m, u
+            return p, m, u
+    raise RuntimeError(f"the estimate did not settle in {iterations} steps")
 
 
 def match_weight_model(spark: SparkSession, pending: DataFrame, agents: DataFrame) -> DataFrame:
     """Per field: m and u probabilities and the agreement and disagreement weights, plus
-    the estimated share of candidate pairs that are matches and the pair count."""
+    the estimated share of a team's pairs that are matches and the number of candidates."""
     pairs = candidate_pairs(pending, agents)
     counted = pairs.groupBy(*FIELDS).agg(F.count(F.lit(1)).alias("n")).collect()
-    patterns = [(tuple(int(r[f]) for f in FIELDS), int(r["n"])) for r in counted]
-    p, m, u = estimate(patterns)
-    n_pairs = sum(n for _, n in patterns)
+    patterns = {tuple(int(r[f]) for f in FIELDS): int(r["n"]) for r in counted}
+    n_pairs = sum(patterns.values())
+    # Candidates were picked because they agree on something. All other pairs of a team agree on
+    # nothing; without them, agreement would look common among strangers.
+    everyone = team_candidate_counts(pending, agents).agg(F.sum("pairs")).first()[0] or 0
+    none = (0,) * len(FIELDS)
+    patterns[none] = patterns.get(none, 0) + max(everyone - n_pairs, 0)
+    p, m, u = estimate(list(patterns.items()))
     rows = [(f, m[i], u[i], math.log2(m[i] / u[i]), math.log2((1 - m[i]) / (1 - u[i])), p, n_pairs)
             for i, f in enumerate(FIELDS)]
     return spark.createDataFrame(rows, "field string, m_probability double, u_probability double, "

@@ -20,6 +20,7 @@ from rosterline.sources.store import TableStore
 
 RAW, AGENTS, STAGED, GOLDEN, LOGS = ("company_info_raw", "new_agents", "unified_company_member",
                                      "new_unified_agents", "unified_merge_logs")
+VIOLATIONS = "_violations"
 
 
 def now() -> dt.datetime:
@@ -53,12 +54,31 @@ def write_log(store: TableStore, row: DataFrame) -> DataFrame:
     return store.write(LOGS, logs.unionByName(row))
 
 
-def check_before_write(table: str, rows: DataFrame) -> None:
-    """Refuse a write whose new or changed rows break a declared constraint, as a
-    database would reject the statement."""
-    broken = quality.constraint_violations({table: rows}).limit(5).collect()
-    if broken:
-        raise ValueError(f"{table}: rows break declared rules: {[tuple(r) for r in broken]}")
+def report_violations(store: TableStore, table: str, rows: DataFrame) -> None:
+    """Add every declared rule that new rows break to the table ``VIOLATIONS``.
+
+    Such rules (a malformed team id, say) are broken by what was delivered. The rows are kept and
+    the run carries on, so one bad row never holds up the others."""
+    found = quality.constraint_violations({table: rows})
+    if store.version(VIOLATIONS):
+        store.append(VIOLATIONS, found)
+    else:
+        store.write(VIOLATIONS, found)
+
+
+def only_valid_scores(golden: DataFrame) -> DataFrame:
+    """Make a write of these rows fail on a score out of range, which only a fault in the merge
+    can cause. The snapshot then stays unfinished and is never read."""
+    score = F.col("confidence_score")
+    fault = F.raise_error(F.concat(F.lit("score_range: "), score.cast("string")))
+    return golden.withColumn("confidence_score", F.when((score < 0) | (score > 100), fault.cast("int")).otherwise(score))
+
+
+def append_staged(store: TableStore, delta: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Add new members to the staging table, report what they break, and return the new state."""
+    staged = store.append(STAGED, staging.new_staging_rows(delta, run_ts))
+    report_violations(store, STAGED, store.newest(STAGED))
+    return staged
 
 
 def with_lineage(batch: DataFrame, combined: DataFrame) -> DataFrame:
@@ -85,16 +105,21 @@ def _logged(spark: SparkSession, store: TableStore, body, started: dt.datetime |
     try:
         golden, staged, total = body(run_id)
     except Exception as exc:
-        write_log(store, log_row(spark, run_id, started, now(), None, "failed", str(exc)[:2000]))
+        write_log(store, log_row(spark, run_id, started, now(), None, "failed", str(exc)))
         raise
     log = write_log(store, log_row(spark, run_id, started, now(), total, "completed"))
     return RunResult(log.filter(F.col("id") == run_id), golden, staged, total)
 
 
 def _upsert_checked(store: TableStore, batch: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    golden = merge.upsert_golden(store.read(GOLDEN), batch, run_ts)
-    check_before_write(GOLDEN, golden.join(batch.select(*merge.GOLDEN_KEY), merge.GOLDEN_KEY, "left_semi"))
-    return store.write(GOLDEN, golden)
+    try:
+        golden = store.write(GOLDEN, only_valid_scores(merge.upsert_golden(store.read(GOLDEN), batch, run_ts)))
+    except Exception as failed:
+        if "score_range: " in str(failed):
+            raise ValueError(f"{GOLDEN}: {failed}") from failed
+        raise
+    report_violations(store, GOLDEN, golden.join(batch.select(*merge.GOLDEN_KEY), merge.GOLDEN_KEY, "left_semi"))
+    return golden
 
 
 def merge_batch(spark: SparkSession, store: TableStore, run_ts: dt.datetime | None = None,
@@ -158,10 +183,7 @@ def stage(spark: SparkSession, store: TableStore, run_ts: dt.datetime | None = N
     (existing rows are never rewritten) and returns the whole new state."""
     run_ts = run_ts or now()
     staged = store.read(STAGED)
-    added = staging.new_staging_rows(staging.staging_delta(store.read(RAW), staged), run_ts)
-    added = store.write(f"_runs/staged-{run_ts:%Y%m%dT%H%M%S%f}", added)
-    check_before_write(STAGED, added)
-    return store.append(STAGED, added)
+    return append_staged(store, staging.staging_delta(store.read(RAW), staged), run_ts)
 
 
 def full_run(spark: SparkSession, store: TableStore, run_ts: dt.datetime | None = None) -> DataFrame:
@@ -177,6 +199,6 @@ def full_run(spark: SparkSession, store: TableStore, run_ts: dt.datetime | None
         stage(spark, store, run_ts)
     except Exception as exc:
         run_id = next_run_id(store.read(LOGS))
-        write_log(store, log_row(spark, run_id, started, now(), None, "failed", str(exc)[:2000]))
+        write_log(store, log_row(spark, run_id, started, now(), None, "failed", str(exc)))
         raise
     return merge_batch(spark, store, run_ts, started=started).log

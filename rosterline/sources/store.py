@@ -8,7 +8,7 @@ folder, or the table's initial source when nothing has been written yet.
 
 Inserts that leave existing rows alone (stage one) append instead: the new folder
 ``v<n>-on-<m>`` holds only the new rows and means "version m plus these rows". A full
-write starts a new chain, and a chain is compacted into a full write once it grows long.
+write starts a new chain; ``compact`` does so for a table that took many appends.
 
 A job writes the golden table, then the staging table, then the run log. Every write is
 a whole new state computed from the previous one, and the merge is idempotent apart
@@ -24,8 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterline.sources.tables import read_table
 
 _VERSION = re.compile(r"^v(\d+)(?:-on-(\d+))?$")
-# Appended folders read on top of one full snapshot before a write compacts them.
-MAX_CHAIN = 32
 
 
 class TableStore:
@@ -101,10 +99,16 @@ class TableStore:
         return read_table(self.spark, [target], name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to ``name`` without rewriting it; returns the whole new state.
-        A long chain of appends is compacted into one full snapshot instead."""
-        if len(self.paths(name)) >= MAX_CHAIN:
-            return self.write(name, self.read(name).unionByName(rows))
+        """Add ``rows`` to ``name`` without rewriting it; returns the whole new state."""
         target = f"{self.root}/{name}/v{self._next(name):06d}-on-{self.version(name):06d}"
         rows.write.mode("errorifexists").parquet(target)
         return self.read(name)
+
+    def newest(self, name: str) -> DataFrame:
+        """The rows that the last write or append of ``name`` brought."""
+        return read_table(self.spark, self.paths(name)[-1:], name)
+
+    def compact(self, name: str) -> DataFrame:
+        """Rewrite ``name`` as one full snapshot. A job of its own, to run when many appends
+        have left many small folders."""
+        return self.write(name, self.read(name))

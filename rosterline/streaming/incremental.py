@@ -34,7 +34,7 @@ def stage_batch(store: TableStore, batch: DataFrame, drain: bool) -> None:
     run_ts = runs.now()
     staged = store.read(runs.STAGED)
     delta = staging.staging_delta(batch.select(*staging.RAW_COLUMNS), staged)
-    store.append(runs.STAGED, staging.new_staging_rows(delta, run_ts))
+    runs.append_staged(store, delta, run_ts)
     if drain:
         runs.merge_drain(spark, store, run_ts)
 

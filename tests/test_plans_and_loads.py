@@ -6,9 +6,11 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from rosterline import jobs
+from rosterline.functions import jsontext, keys
 from rosterline.operators import matching, merge, staging
 from rosterline.plans import runs
 from rosterline.sources import files
@@ -133,8 +135,7 @@ def test_csv_delivery_keeps_empty_text_apart_from_null(spark, scratch):
     assert sorted(r["member_name"] for r in names) == ["Ann Bee", "Cy"]
 
 
-def test_store_appends_chain_and_compact(spark, scratch, monkeypatch):
-    from rosterline.sources import store as store_module
+def test_store_appends_chain_and_compact(spark, scratch):
     folder = scenario.write_scenario(f"{scratch}/tables", staged=scenario.existing_staged())
     store = TableStore(spark, f"{scratch}/store", {n: table_path(folder, n) for n in SCHEMAS})
     base = store.read(runs.STAGED)
@@ -143,9 +144,52 @@ def test_store_appends_chain_and_compact(spark, scratch, monkeypatch):
     store.append(runs.STAGED, one.withColumn("record_hash", F.lit("h2")))
     assert len(store.paths(runs.STAGED)) == 3
     assert store.read(runs.STAGED).count() == base.count() + 2
-    monkeypatch.setattr(store_module, "MAX_CHAIN", 3)
     store.append(runs.STAGED, one.withColumn("record_hash", F.lit("h3")))
+    assert [r["record_hash"] for r in store.newest(runs.STAGED).collect()] == ["h3"]
+    store.compact(runs.STAGED)
     assert len(store.paths(runs.STAGED)) == 1
     assert sorted(r[0] for r in store.read(runs.STAGED).select("record_hash").collect())[-3:] == ["h1", "h2", "h3"]
     store.write(runs.STAGED, store.read(runs.STAGED).limit(2))
     assert store.read(runs.STAGED).count() == 2
+
+
+def test_only_whole_json_values_and_exact_uuids_are_valid(spark):
+    # Deliberately malformed text, made up for this test.
+    bad = ["[1] x", "[1]]", "{} {}", "1, 2", "", "[", '{"a":1} trailing']
+    good = ["[1]", "{}", "null", '"a, b"', ' {"a": [1, 2]} ', "3.5"]
+    rows = spark.createDataFrame([(t,) for t in bad + good], "t string")
+    valid = {r["t"] for r in rows.filter(jsontext.is_valid("t")).collect()}
+    assert valid == set(good)
+    key = "0b5d1c6e-0000-4000-8000-000000000001"
+    rows = spark.createDataFrame([(key,), (key + "\n",), ("x" + key,)], "k string")
+    assert [r["k"] for r in rows.filter(keys.is_uuid("k")).collect()] == [key]
+
+
+def test_malformed_team_id_is_reported_and_holds_nothing_up(spark, scratch):
+    folder = scenario.write_scenario(f"{scratch}/tables")
+    raw = spark.read.parquet(f"{folder}/company_info_raw.parquet")
+    members = '[{"name": "Zed Probe", "email": "zed@probe.example"}]'  # made up for this test
+    odd = raw.limit(1).withColumns({"team_id": F.lit("team-7"), "team_members": F.lit(members),
+                                    "research_uuid": F.lit("0b5d1c6e-0000-4000-8000-000000000777")})
+    raw.unionByName(odd).write.parquet(f"{scratch}/raw")
+    sources = {n: table_path(folder, n) for n in SCHEMAS} | {runs.RAW: f"{scratch}/raw"}
+    store = TableStore(spark, f"{scratch}/store", sources)
+    runs.stage(spark, store, scenario.RUN1)
+    result = runs.merge_drain(spark, store, scenario.RUN1)
+    assert result.golden.filter("full_name = 'Zed Probe'").count() == 1
+    assert result.staged.filter("processed = false AND team_id IS NOT NULL").count() == 0
+    found = {(r["table_name"], r["rule"]) for r in store.read(runs.VIOLATIONS).collect()}
+    assert {(runs.STAGED, "uuid:team_id"), (runs.GOLDEN, "uuid:source_team_id")} <= found
+
+
+def test_failed_run_logs_its_whole_message(spark, scratch, monkeypatch):
+    folder = scenario.write_scenario(f"{scratch}/tables")
+    store = TableStore(spark, f"{scratch}/store", {n: table_path(folder, n) for n in SCHEMAS})
+
+    def fail(*_):
+        raise RuntimeError("x" * 5000)
+
+    monkeypatch.setattr(runs, "candidate_records", fail)
+    with pytest.raises(RuntimeError):
+        runs.merge_batch(spark, store, scenario.RUN1)
+    assert store.read(runs.LOGS).orderBy(F.desc("id")).first()["error_message"] == "x" * 5000
