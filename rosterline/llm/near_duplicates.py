@@ -8,8 +8,10 @@ transpose holds the overlap of every two documents. Almost all of it is never co
   n-grams, where d follows from the larger size. The columns are dealt into d + 2 blocks, so
   at least two blocks are equal in both rows, and only rows that share a block can link.
   A passage in common isn't enough for that, so boilerplate makes no pairs.
-* Rows that share a block form a group. Large groups are cut into tiles of ``TILE`` rows, and
-  each product of two tiles adds up overlaps column block by column block. Of the links found, a
+* Rows that share a block form a group. Large groups are cut into tiles of ``TILE`` rows. Rows
+  whose n-grams spread over ``BINS`` bins too differently from all others in a tile drop out before
+  their sets are fetched.
+* Each product of two tiles adds up overlaps column block by column block. Of the links found, a
   tile returns a spanning forest, never all pairs.
 
 Sizes fall into classes, each with its own number of column blocks; a document also joins
@@ -37,6 +39,7 @@ from rosterline.operators.graph import connected_components
 TILE = 512          # rows of a tile
 COLUMNS = 2048      # columns multiplied at a time
 ROWS_PER_TASK = 4096
+BINS = 128
 
 
 class Bounds:
@@ -108,25 +111,50 @@ def _block_keys(hashes, sizes, rows, classes, bounds: Bounds) -> tuple[np.ndarra
     return key[told], rows[owner[told]]
 
 
-def _profile(n: int, percent: int):
-    @F.arrow_udf("struct<size int, content long, blocks array<long>>")
+def _contents(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each whole set."""
+    return mix(_sum_by(mix(hashes + np.uint64(7)), np.concatenate(([0], np.cumsum(sizes)))))
+
+
+def _profile(n: int):
+    @F.arrow_udf("struct<size int, content long, bins binary>")
     def profile(texts: pa.Array) -> pa.Array:
-        bounds, out = Bounds(percent), []
+        kinds = [("size", pa.int32()), ("content", pa.int64()), ("bins", pa.binary())]
+        out = [pa.array([], pa.struct(kinds))]
+        for hashes, sizes in gram_sets(texts, n):
+            slot = np.repeat(np.arange(len(sizes)), sizes) * BINS + (hashes & np.uint64(BINS - 1)).astype(np.int64)
+            bins = np.minimum(np.bincount(slot, minlength=len(sizes) * BINS), 255).astype(np.uint8).reshape(-1, BINS)
+            out.append(pa.StructArray.from_arrays(
+                [pa.array(sizes, pa.int32()), pa.array(_contents(hashes, sizes).view(np.int64)),
+                 pa.array([row.tobytes() for row in bins], pa.binary())], names=[k for k, _ in kinds]))
+        return pa.concat_arrays(out)
+    return profile
+
+
+def _blocks(n: int, percent: int):
+    """The hash of a text's set and the keys of its column blocks. Of equal sets that arrive together only
+    the first gives keys, so that many copies don't crowd a key."""
+    @F.arrow_udf("struct<node long, blocks array<long>>")
+    def blocks(texts: pa.Array) -> pa.Array:
+        bounds, seen = Bounds(percent), np.zeros(0, np.uint64)
+        out = [pa.array([], pa.struct([("node", pa.int64()), ("blocks", pa.list_(pa.int64()))]))]
         for hashes, sizes in gram_sets(texts, n):
-            content = mix(_sum_by(mix(hashes + np.uint64(7)), np.concatenate(([0], np.cumsum(sizes)))))
+            content = _contents(hashes, sizes)
+            new = np.zeros(len(sizes), bool)
+            new[np.unique(content, return_index=True)[1]] = True
+            new &= (sizes > 0) & ~np.isin(content, seen)
+            seen = np.union1d(seen, content)
             own, next_too = bounds.classes(sizes)
-            rows = np.flatnonzero((sizes > 0) & (bounds.blocks[own] > 0))
-            more = np.flatnonzero((sizes > 0) & next_too & (bounds.blocks[own + 1] > 0))
+            rows = np.flatnonzero(new & (bounds.blocks[own] > 0))
+            more = np.flatnonzero(new & next_too & (bounds.blocks[own + 1] > 0))
             keys, owner = _block_keys(hashes, sizes, np.concatenate((rows, more)),
                                       np.concatenate((own[rows], own[more] + 1)), bounds)
             keys = keys[np.argsort(owner, kind="stable")]
             out.append(pa.StructArray.from_arrays(
-                [pa.array(sizes, pa.int32()), pa.array(content.view(np.int64)),
-                 lists(keys.view(np.int64), np.bincount(owner, minlength=len(sizes)), pa.int64())],
-                names=["size", "content", "blocks"]))
-        return pa.concat_arrays(out) if out else pa.array([], pa.struct(
-            [("size", pa.int32()), ("content", pa.int64()), ("blocks", pa.list_(pa.int64()))]))
-    return profile
+                [pa.array(content.view(np.int64)),
+                 lists(keys.view(np.int64), np.bincount(owner, minlength=len(sizes)), pa.int64())], names=["node", "blocks"]))
+        return pa.concat_arrays(out)
+    return blocks
 
 
 def _sets(n: int):
@@ -152,6 +180,29 @@ def _overlaps(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total.astype(np.int64)
 
 
+def _groups(tiles: np.ndarray):
+    """Bounds of the runs of two or more equal values."""
+    edges = [0, *(np.flatnonzero(np.diff(tiles)) + 1).tolist(), len(tiles)]
+    return [(lo, hi) for lo, hi in zip(edges, edges[1:]) if hi - lo > 1]
+
+
+def _sift_tiles(percent: int):
+    """Keep rows with a possible partner in their tiles. Sets are compared by how many n-grams fall into
+    each of ``BINS`` bins: the sets differ in at least as many n-grams as the bins do."""
+    def sift(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("tiles")
+        size = rows["size"].to_numpy()
+        bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+        keep = np.zeros(len(size), bool)
+        for lo, hi in _groups(rows["tiles"].to_numpy()):
+            for i in range(lo, hi):
+                differ = np.abs(bins[lo:hi] - bins[i]).sum(1, dtype=np.int64)
+                near = differ * (100 + percent) <= (size[lo:hi].astype(np.int64) + size[i]) * (100 - percent)
+                keep[i] = near.sum() > 1
+        return rows.select(["node", "tiles"]).filter(pa.array(keep))
+    return sift
+
+
 def _link_tiles(percent: int):
     bounds = Bounds(percent)
 
@@ -164,11 +215,8 @@ def _link_tiles(percent: int):
             sets = sets.chunk(0)
         sizes, grams = sets.value_lengths().to_numpy(), sets.flatten().to_numpy()
         ends = np.concatenate(([0], np.cumsum(sizes)))
-        edges = np.concatenate((np.flatnonzero(np.diff(tiles, prepend=tiles[0] - 1)), [len(tiles)]))
         found: list[tuple[np.ndarray, np.ndarray]] = []
-        for lo, hi in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            if hi - lo < 2:
-                continue
+        for lo, hi in _groups(tiles):
             size = sizes[lo:hi]
             linked = bounds.linked(_overlaps(grams[ends[lo]: ends[hi]], size), size[:, None], size)
             label = np.arange(hi - lo)
@@ -192,13 +240,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     that links reach from it. Two sets link if their Jaccard similarity is at least
     ``percent`` in a hundred."""
     text = keyed(docs, id_col, text_col)
-    rows = settle(text.select("id", "tag", _profile(n, percent)("text").alias("p")).select("id", "tag", "p.*"))
+    rows = settle(text.select("id", "tag", _profile(n)("text").alias("p")).select("id", "tag", "p.*"))
 
     # One row stands for all equal sets; it is known by the hash of its set.
     filled = rows.filter("size > 0").withColumn("node", F.col("content"))
     shared = Window.partitionBy("block")
-    groups = settle(filled.groupBy("node").agg(F.first("blocks").alias("blocks"))
-                    .select("node", F.explode("blocks").alias("block"))
+    groups = settle(text.select(_blocks(n, percent)("text").alias("b")).select("b.node", F.explode("b.blocks").alias("block"))
                     .withColumns({"lead": F.min("node").over(shared), "last": F.max("node").over(shared)})
                     .filter("lead != last").select("lead", "node").distinct())
     links = settle(_links(text, filled, groups, n, percent))
@@ -219,11 +266,14 @@ def _links(text: DataFrame, filled: DataFrame, groups: DataFrame, n: int, percen
     own, other = F.pmod(F.xxhash64("node"), "n_tiles").cast("int"), F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
     placed = (groups.join(tiles, "lead").select("node", "lead", own.alias("own"), other.alias("other"))
               .select("node", F.xxhash64("lead", F.least("own", "other"), F.greatest("own", "other")).alias("tiles")))
-    first = filled.groupBy("node").agg(F.min(F.struct("id", "tag")).alias("first"))
-    grams = (text.join(groups.select("node").distinct().join(first, "node").select("node", "first.*"), ["id", "tag"])
-             .dropDuplicates(["node"]).select("node", _sets(n)("text").alias("grams")))
-    n_tasks = 1 + groups.count() // ROWS_PER_TASK
-    return (placed.join(grams, "node").withColumn("task", F.pmod("tiles", F.lit(n_tasks)))
+    first = filled.groupBy("node").agg(F.min(F.struct("id", "tag", "size", "bins")).alias("first")).select("node", "first.*")
+    task = F.pmod("tiles", F.lit(1 + groups.count() // ROWS_PER_TASK)).alias("task")
+    possible = settle(placed.join(first, "node").select("node", "tiles", "size", "bins", task)
+                      .groupBy("task").applyInArrow(_sift_tiles(percent), "node long, tiles long"))
+    wanted = possible.groupBy("node").agg(F.collect_set("tiles").alias("tiles")).join(first.select("node", "id", "tag"), "node")
+    grams = (text.join(wanted, ["id", "tag"]).dropDuplicates(["id", "tag"])
+             .select("node", "tiles", _sets(n)("text").alias("grams")).select("node", "grams", F.explode("tiles").alias("tiles")))
+    return (grams.select("node", "tiles", "grams", task)
             .groupBy("task").applyInArrow(_link_tiles(percent), "node long, item long").distinct())
 
 
