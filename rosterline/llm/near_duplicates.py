@@ -9,8 +9,8 @@ transpose holds the overlap of every two documents. Almost all of it is never co
   at least two blocks are equal in both rows, and only rows that share a block can link.
   A passage in common isn't enough for that, so boilerplate makes no pairs.
 * Rows that share a block form a group. Large groups are cut into tiles of ``TILE`` rows. Rows
-  whose n-grams spread over ``BINS`` bins too differently from all others in a tile drop out before
-  their sets are fetched.
+  whose n-grams spread too differently over ``BINS`` bins can't link; what remains connected forms
+  new, smaller groups, and only for these are the sets fetched.
 * Each product of two tiles adds up overlaps column block by column block. Of the links found, a
   tile returns a spanning forest, never all pairs.
 
@@ -186,20 +186,39 @@ def _groups(tiles: np.ndarray):
     return [(lo, hi) for lo, hi in zip(edges, edges[1:]) if hi - lo > 1]
 
 
+def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that links connect with an earlier one, and the first row they are connected with."""
+    label = np.arange(len(linked))
+    while True:  # every row takes the smallest label that it is linked with
+        least = np.where(linked, label, len(linked)).min(1)
+        least = least[least]
+        if (least == label).all():
+            moved = np.flatnonzero(label != np.arange(len(linked)))
+            return moved, label[moved]
+        label = least
+
+
+def _edges(node: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    a, b = (np.concatenate([x[i] for x in found] or [np.zeros(0, np.int64)]) for i in (0, 1))
+    return pa.table({"node": node[a], "item": node[b]})
+
+
 def _sift_tiles(percent: int):
-    """Keep rows with a possible partner in their tiles. Sets are compared by how many n-grams fall into
+    """Connect rows that may be partners. Sets are compared by how many n-grams fall into
     each of ``BINS`` bins: the sets differ in at least as many n-grams as the bins do."""
     def sift(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("tiles")
         size = rows["size"].to_numpy()
         bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
-        keep = np.zeros(len(size), bool)
+        found = []
         for lo, hi in _groups(rows["tiles"].to_numpy()):
+            near = np.zeros((hi - lo, hi - lo), bool)
             for i in range(lo, hi):
                 differ = np.abs(bins[lo:hi] - bins[i]).sum(1, dtype=np.int64)
-                near = differ * (100 + percent) <= (size[lo:hi].astype(np.int64) + size[i]) * (100 - percent)
-                keep[i] = near.sum() > 1
-        return rows.select(["node", "tiles"]).filter(pa.array(keep))
+                near[i - lo] = differ * (100 + percent) <= (size[lo:hi].astype(np.int64) + size[i]) * (100 - percent)
+            a, b = _forest(near)
+            found.append((a + lo, b + lo))
+        return _edges(rows["node"].to_numpy(), found)
     return sift
 
 
@@ -215,21 +234,13 @@ def _link_tiles(percent: int):
             sets = sets.chunk(0)
         sizes, grams = sets.value_lengths().to_numpy(), sets.flatten().to_numpy()
         ends = np.concatenate(([0], np.cumsum(sizes)))
-        found: list[tuple[np.ndarray, np.ndarray]] = []
+        found = []
         for lo, hi in _groups(tiles):
             size = sizes[lo:hi]
             linked = bounds.linked(_overlaps(grams[ends[lo]: ends[hi]], size), size[:, None], size)
-            label = np.arange(hi - lo)
-            while True:  # every row takes the smallest label that it is linked with
-                least = np.where(linked, label, hi - lo).min(1)
-                least = least[least]
-                if (least == label).all():
-                    break
-                label = least
-            moved = np.flatnonzero(label != np.arange(hi - lo))
-            found.append((node[lo + moved], node[lo + label[moved]]))
-        a, b = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
-        return pa.table({"node": a, "item": b})
+            a, b = _forest(linked)
+            found.append((a + lo, b + lo))
+        return _edges(node, found)
     return link
 
 
@@ -249,28 +260,36 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                     .withColumns({"lead": F.min("node").over(shared), "last": F.max("node").over(shared)})
                     .filter("lead != last").select("lead", "node").distinct())
     links = settle(_links(text, filled, groups, n, percent))
-    ends = links.union(links.select("item", "item"))
-    joined = connected_components(ends.select("node").distinct(), ends)
-
     labelled = (rows.select("id", "tag", "size", F.when(F.col("size") > 0, F.col("content")).alias("node"))
-                .join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
+                .join(_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
     first = labelled.groupBy("component").agg(F.min("id").alias("first_id"))
     first_id = F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("id"))
     return (labelled.join(first, "component", "left").withColumn("first_id", first_id)
             .select(plain_id("id").alias("id"), "tag", "size", "component", plain_id("first_id").alias("first_id")))
 
 
-def _links(text: DataFrame, filled: DataFrame, groups: DataFrame, n: int, percent: int) -> DataFrame:
-    """``node`` and ``item``: links that connect all rows which links within a group connect."""
+def _components(links: DataFrame) -> DataFrame:
+    ends = links.union(links.select("item", "item"))
+    return connected_components(ends.select("node").distinct(), ends)
+
+
+def _place(groups: DataFrame) -> DataFrame:
+    """Deal each group (``lead``) into tiles so that every two of its rows meet in one pair of tiles."""
     tiles = groups.groupBy("lead").agg(F.ceil(F.count("*") / TILE).cast("int").alias("n_tiles"))
     own, other = F.pmod(F.xxhash64("node"), "n_tiles").cast("int"), F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
-    placed = (groups.join(tiles, "lead").select("node", "lead", own.alias("own"), other.alias("other"))
-              .select("node", F.xxhash64("lead", F.least("own", "other"), F.greatest("own", "other")).alias("tiles")))
-    first = filled.groupBy("node").agg(F.min(F.struct("id", "tag", "size", "bins")).alias("first")).select("node", "first.*")
+    return (groups.join(tiles, "lead").select("node", "lead", own.alias("own"), other.alias("other"))
+            .select("node", F.xxhash64("lead", F.least("own", "other"), F.greatest("own", "other")).alias("tiles")))
+
+
+def _links(text: DataFrame, filled: DataFrame, groups: DataFrame, n: int, percent: int) -> DataFrame:
+    """``node`` and ``item``: links that connect all rows which links within a group connect."""
     task = F.pmod("tiles", F.lit(1 + groups.count() // ROWS_PER_TASK)).alias("task")
-    possible = settle(placed.join(first, "node").select("node", "tiles", "size", "bins", task)
-                      .groupBy("task").applyInArrow(_sift_tiles(percent), "node long, tiles long"))
-    wanted = possible.groupBy("node").agg(F.collect_set("tiles").alias("tiles")).join(first.select("node", "id", "tag"), "node")
+    first = filled.groupBy("node").agg(F.min(F.struct("id", "tag", "size", "bins")).alias("first")).select("node", "first.*")
+    possible = settle(_place(groups).join(first, "node").select("node", "tiles", "size", "bins", task)
+                      .groupBy("task").applyInArrow(_sift_tiles(percent), "node long, item long").distinct())
+    # Each row is now in one group only, so its set is fetched once, or once for each tile of a large group.
+    close = _place(_components(possible).select(F.col("component").alias("lead"), "node"))
+    wanted = close.groupBy("node").agg(F.collect_set("tiles").alias("tiles")).join(first.select("node", "id", "tag"), "node")
     grams = (text.join(wanted, ["id", "tag"]).dropDuplicates(["id", "tag"])
              .select("node", "tiles", _sets(n)("text").alias("grams")).select("node", "grams", F.explode("tiles").alias("tiles")))
     return (grams.select("node", "tiles", "grams", task)
