@@ -5,9 +5,10 @@ transpose holds the overlap of every two documents. Almost all of it is never co
 
 * Equal rows are one row. Only the first document of equal sets takes part.
 * Sizes bound the difference. Two sets that reach the similarity differ in at most d
-  n-grams, where d follows from the larger size. The columns are dealt into d + 2 blocks, so
-  at least two blocks are equal in both rows, and only rows that share a block can link.
-  A passage in common isn't enough for that, so boilerplate makes no pairs.
+  n-grams, where d follows from the larger size. The columns are dealt into d + 1 + m blocks, so
+  at least m + 1 blocks are equal in both rows. Each row leaves out the m blocks that hold fewest
+  n-grams, as these say least; of the equal blocks the fullest is then still in both rows, and
+  only rows that share a block can link.
 * Rows that share a block form a group. Large groups are cut into tiles of ``TILE`` rows. Rows
   whose n-grams spread too differently over ``BINS`` bins can't link; what remains connected forms
   new, smaller groups, and only for these are the sets fetched.
@@ -15,8 +16,7 @@ transpose holds the overlap of every two documents. Almost all of it is never co
   tile returns a spanning forest, never all pairs.
 
 Sizes fall into classes, each with its own number of column blocks; a document also joins
-the next class if a partner could be in it. A row in which several column blocks are empty
-announces these too, so that no link rests on blocks that nobody announces.
+the next class if a partner could be in it.
 
 Defined cases: null and blank texts have an empty set and link with nothing, not even
 each other; a text of fewer words than n is one n-gram; rows that repeat an id stay apart
@@ -54,7 +54,8 @@ class Bounds:
         self.tops = np.array(tops)
         # |A| + |B| - 2 |A and B| for the largest sets of a class that still link.
         differ = 2 * self.tops * (100 - percent) // (100 + percent)
-        self.blocks = np.where(differ > 0, differ + 2, 0)
+        self.kept = np.where(differ > 0, differ + 1, 0)
+        self.blocks = self.kept + np.where(differ > 0, np.maximum(differ // 2, 1), 0)
 
     def classes(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The class of each size, and whether a larger partner can be in the next one."""
@@ -105,10 +106,11 @@ def _block_keys(hashes, sizes, rows, classes, bounds: Bounds) -> tuple[np.ndarra
     number = np.arange(len(owner)) - np.repeat(first, n_blocks)
     place = (np.repeat(classes, n_blocks) << 40) + number
     key = mix(content ^ mix(place.astype(np.uint64) + np.uint64(1)))
-    empty = held == 0
-    lonely = np.bincount(owner[empty], minlength=len(rows)) < 2
-    told = ~(empty & lonely[owner])
-    return key[told], rows[owner[told]]
+    # Fullest blocks first; ties are broken alike in all rows that hold the same blocks.
+    rank = (owner.astype(np.uint64) << np.uint64(40)) | ((255 - np.minimum(held, 255)).astype(np.uint64) << np.uint64(32))
+    order = np.argsort(rank | (key >> np.uint64(32)), kind="stable")
+    kept = order[number < np.repeat(bounds.kept[classes], n_blocks)]
+    return key[kept], rows[owner[kept]]
 
 
 def _contents(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -203,20 +205,26 @@ def _edges(node: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.T
     return pa.table({"node": node[a], "item": node[b]})
 
 
+def _least_differences(bins: np.ndarray) -> np.ndarray:
+    """In how many n-grams every two rows differ at least: the sum of the differences of their bins.
+    It is added up over the levels that a count can pass; leaving out rare extremes only lowers it."""
+    low, high = np.percentile(bins, (2, 98)).astype(int)
+    above = np.concatenate([bins >= level for level in range(low + 1, high + 2)], axis=1).astype(np.float32)
+    passed = above.sum(1)
+    return passed[:, None] + passed - 2 * (above @ above.T)
+
+
 def _sift_tiles(percent: int):
     """Connect rows that may be partners. Sets are compared by how many n-grams fall into
     each of ``BINS`` bins: the sets differ in at least as many n-grams as the bins do."""
     def sift(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("tiles")
-        size = rows["size"].to_numpy()
-        bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+        size = rows["size"].to_numpy().astype(np.int64)
+        bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), np.uint8).reshape(-1, BINS)
         found = []
         for lo, hi in _groups(rows["tiles"].to_numpy()):
-            near = np.zeros((hi - lo, hi - lo), bool)
-            for i in range(lo, hi):
-                differ = np.abs(bins[lo:hi] - bins[i]).sum(1, dtype=np.int64)
-                near[i - lo] = differ * (100 + percent) <= (size[lo:hi].astype(np.int64) + size[i]) * (100 - percent)
-            a, b = _forest(near)
+            both = size[lo:hi, None] + size[lo:hi]
+            a, b = _forest(_least_differences(bins[lo:hi]) * (100 + percent) <= both * (100 - percent))
             found.append((a + lo, b + lo))
         return _edges(rows["node"].to_numpy(), found)
     return sift
