@@ -37,6 +37,7 @@ UNIT_EDGE = f"(?= )(?<=[^{_SPACE}])"
 NO_RANK = np.int32(-1)
 MAX_BATCH_SYMBOLS = 1 << 21
 ROWS_AT_ONCE = 3072
+UNITS_AT_ONCE = 1 << 19
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -217,6 +218,16 @@ def encode_units(units: pa.Array, merges: Merges, pattern) -> pa.Array:
     return lists(values, np.diff(total[edges]), pa.int32())
 
 
+def _slices(units: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive texts of about UNITS_AT_ONCE units together, or one longer text."""
+    ends = np.cumsum(units.value_lengths().to_numpy(zero_copy_only=False))
+    row = done = 0
+    while row < len(units):
+        end = max(row + 1, int(np.searchsorted(ends, done + UNITS_AT_ONCE, "right")))
+        yield units.slice(row, end - row)
+        row, done = end, ends[end - 1]
+
+
 def encode(text: str | Column, ranks: dict[bytes, int], pattern: str = PRETOKEN) -> Column:
     """Token ids (array of int) of a text column, without special tokens."""
 
@@ -225,7 +236,7 @@ def encode(text: str | Column, ranks: dict[bytes, int], pattern: str = PRETOKEN)
         merges, split = Merges(ranks), regex.compile(pattern)
         for batch in batches:
             yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(
-                encode_units(batch.slice(row, ROWS_AT_ONCE), merges, split) for row in range(0, len(batch), ROWS_AT_ONCE))])
+                encode_units(part, merges, split) for part in _slices(batch))])
 
     text = F.col(text) if isinstance(text, str) else text
     return merge_units(F.split(F.coalesce(text, F.lit("")), UNIT_EDGE, -1))

@@ -23,7 +23,8 @@ WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 # Everything in ASCII but letters and digits.
 NOT_ALPHANUMERIC = bytes(b for b in range(0x80) if not chr(b).isalnum())
 
-CHUNK_BYTES = 1 << 21
+# Just below a power of two, as tables of powers are as long as the next one.
+CHUNK_BYTES = (1 << 21) - 4096
 
 
 @lru_cache(maxsize=4)
