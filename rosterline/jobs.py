@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rosterline.functions import text
 from rosterline.operators import agents as agent_reports
-from rosterline.operators import graph, lookup, matching, merge, profile, quality, sketch, staging, weights
+from rosterline.operators import companies, graph, lookup, matching, merge, profile, quality, sketch, staging, weights
 from rosterline.plans import runs
 from rosterline.session import prepare, run_folder, shared_folder
 from rosterline.sources import files
@@ -414,3 +414,44 @@ def match_weight_ranking(spark: SparkSession, folder: str) -> DataFrame:
     pending, agents = _pending(spark, folder), _agents(spark, folder)
     return weights.ranked_candidates(weights.candidate_pairs(pending, agents),
                                      weights.match_weight_model(spark, pending, agents))
+
+
+# ---- upkeep of the tables ------------------------------------------------------------
+
+def stage_members_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage people by team, name and contact lists; returns those that were added."""
+    store = open_store(spark, folder, "stage-by-team")
+    delta = staging.staging_delta_by_team(store.read(runs.RAW), store.read(runs.STAGED))
+    runs.append_staged(store, delta, RUN_TS)
+    return store.newest(runs.STAGED).select(*staging.TEAM_IDENTITY, "research_uuid", "source_position", "website",
+                                            "member_designation", "record_hash")
+
+
+def review_rematch(spark: SparkSession, folder: str) -> DataFrame:
+    """Match records that await review against the master list again; returns the golden table written."""
+    store = open_store(spark, folder, "rematch")
+    return store.write(runs.GOLDEN, merge.review_rematch(store.read(runs.GOLDEN), _agents(spark, folder), RUN_TS))
+
+
+def agent_consolidation(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge master agents that describe one person; writes the list and who went into which row."""
+    store = open_store(spark, folder, "consolidate")
+    agents = _agents(spark, folder)
+    people = store.write("agent_people", agent_reports.same_people(agents))
+    return store.write("consolidated_agents", agent_reports.consolidate(agents, people))
+
+
+def publish_golden_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the golden table sorted by team, so that a roster is read from few files."""
+    store = open_store(spark, folder, "publish")
+    golden = store.read(runs.GOLDEN).withColumn("source_team_id", F.lower("source_team_id"))
+    by_team = ["source_team_id", "agent_id"]  # a large team spreads over several files
+    return store.write(runs.GOLDEN, golden.repartitionByRange(*by_team).sortWithinPartitions(*by_team))
+
+
+def roster_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return companies.roster_changes(_t(spark, folder, "company_info_raw"))
+
+
+def site_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    return companies.site_hosts(_t(spark, folder, "company_info_raw"))

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.functions import trigram
+from rosterline.functions import text, trigram
 from rosterline.operators.matching import _MATCH_CTE
+from rosterline.operators.graph import connected_components
 from rosterline.operators.similarity import similarity_join
 
 
@@ -27,6 +28,39 @@ def shared_agent_contacts(agents: DataFrame) -> DataFrame:
             .filter(F.col("agents") >= 2))
 
 
+def same_people(agents: DataFrame) -> DataFrame:
+    """``supabase_uuid`` and ``person``, the lowest key of the agents that describe the same person.
+
+    Agents of a team are linked when they share a contact item and their names pass the fuzzy test.
+    Names are compared once per distinct trigram set, and holders of one item and set are linked
+    through that pair, so neither a shared office address nor a frequent name makes pairs of agents.
+    """
+    named = (agents.select("team_id", "supabase_uuid", trigram.trigrams(F.col("full_name")).alias("tg"))
+             .filter(F.size("tg") > 0).withColumn("name", F.array_join("tg", "|")))
+    holders = (_contact_items(agents).join(named.select("team_id", "supabase_uuid", "name"), ["team_id", "supabase_uuid"])
+               .groupBy("team_id", "kind", "item", "name", "supabase_uuid").agg(F.lit(1).alias("one")).drop("one"))
+    key = F.to_json(F.struct("team_id", "kind", "item", "name"))
+    alike = similarity_join(named.select("team_id", "name", "tg").distinct(), None, ["team_id"],
+                            trigram.FUZZY_THRESHOLD, "name").select("team_id", F.col("lid").alias("name"), F.col("rid").alias("other"))
+    first = holders.groupBy("team_id", "kind", "item", "name").agg(F.min("supabase_uuid").alias("node"))
+    across = (first.join(alike, ["team_id", "name"]).drop("name").withColumnRenamed("other", "name")
+              .join(first.drop("node"), ["team_id", "kind", "item", "name"]).select("node", key.alias("item")))
+    edges = holders.select(F.col("supabase_uuid").alias("node"), key.alias("item")).unionByName(across)
+    found = connected_components(agents.select(F.col("supabase_uuid").alias("node")).distinct(), edges)
+    return found.select(F.col("node").alias("supabase_uuid"), F.col("component").alias("person"))
+
+
+def consolidate(agents: DataFrame, people: DataFrame) -> DataFrame:
+    """One row per person of ``same_people``: the agent with the lowest key, with the contacts of all."""
+    rows = agents.join(people, "supabase_uuid")
+    lowest = F.min(F.struct("supabase_uuid", "team_id", "full_name"))
+    merged = rows.groupBy("person").agg(lowest.alias("a"), F.count(F.lit(1)).alias("agents"))
+    for column in ("emails", "phones"):
+        items = rows.select("person", F.explode(column).alias("item")).groupBy("person").agg(F.collect_set("item").alias(column))
+        merged = merged.join(items, "person", "left")
+    return merged.select("a.*", text.clean_items("emails").alias("emails"), text.clean_items("phones").alias("phones"), "agents")
+
+
 REASONS = {"email": 1, "phone": 2, "name": 3, "fuzzy": 4}
 
 

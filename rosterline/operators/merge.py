@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions import keys, text
-from rosterline.operators.matching import _MATCH_CTE, REVIEW_CUTOFF, SCORE_NONE
+from rosterline.operators.matching import _MATCH_CTE, REVIEW_CUTOFF, SCORE_NONE, best_match
 
 GOLDEN_KEY = ["full_name", "source_team_id"]
 RECORD_COLUMNS = ["member_id", "full_name", "designation", "source_team_id", "emails", "phone_numbers",
@@ -145,6 +145,32 @@ def upsert_golden(golden: DataFrame, batch: DataFrame, run_ts: dt.datetime) -> D
     return updated.unionByName(inserted)
 
 
+def review_rematch(golden: DataFrame, agents: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The golden table after matching records that await review against the master list again.
+
+    A record whose best agent scores above the review limit gains that agent's contacts and the
+    greater score, and is cleared. All other rows stay as they are.
+    """
+    waiting = golden.filter(F.col("needs_review") & F.col("source_team_id").isNotNull()).select(
+        F.col("agent_id").alias("member_id"), F.lower("source_team_id").alias("team_id"),
+        F.col("full_name").alias("member_name"), F.col("emails").alias("email_normalized"),
+        F.col("phone_numbers").alias("phone_normalized"))
+    contacts = agents.select("supabase_uuid", F.col("emails").alias("a_emails"), F.col("phones").alias("a_phones"))
+    confirmed = (best_match(waiting, agents).filter(F.col("score") > REVIEW_CUTOFF)
+                 .join(contacts.dropDuplicates(["supabase_uuid"]), "supabase_uuid")
+                 .select(F.col("member_id").alias("agent_id"), "score", "a_emails", "a_phones"))
+    hit = F.col("score").isNotNull() & F.col("needs_review") & F.col("source_team_id").isNotNull()
+    changed = {
+        "emails": text.array_merge_unique("emails", "a_emails"),
+        "phone_numbers": text.array_merge_unique("phone_numbers", "a_phones"),
+        "confidence_score": F.greatest("confidence_score", "score").cast("int"),
+        "needs_review": F.lit(False),
+        "last_updated": F.lit(run_ts).cast("timestamp"),
+    }
+    return golden.join(confirmed, "agent_id", "left").select(
+        *[F.when(hit, changed[c]).otherwise(F.col(c)).alias(c) if c in changed else F.col(c) for c in GOLDEN_COLUMNS])
+
+
 def mark_processed(staged: DataFrame, winners: DataFrame) -> DataFrame:
     """Staging rows with ``processed = true`` for the winning members; every other row,
     NULL flags included, keeps its flag. Winners are usually few, so adaptive execution
