@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rosterline.session import shared_folder
 
 NO_ID = -(1 << 63)
+COMMON = 1000  # a group is common if more than one row in so many belongs to it
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -36,6 +37,13 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size_col: str) -> DataFrame:
+    """Give each row what is known of its group. ``groups`` has one row for each group, with its number of ``rows``.
+    Common groups would burden one task each; there are fewer than ``COMMON`` of them, so these are broadcast."""
+    common = F.broadcast(groups.filter(F.col(size_col) * COMMON > rows.count()))
+    return rows.join(common, keys).unionByName(rows.join(common, keys, "left_anti").join(groups, keys))
+
+
 def fold_ascii(text: str | Column) -> Column:
     """Lower-case A-Z and nothing else. Texts of ASCII alone take the quicker function."""
     text = F.col(text) if isinstance(text, str) else text

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.llm import (bpe, chat, contamination, language, licenses, near_duplicates, quality, repeats, search,
-                            sharding)
+from rosterline.llm import (bpe, chat, contamination, exact_duplicates, language, licenses, near_duplicates, negatives,
+                            prefixes, quality, repeats, search, sharding)
+from rosterline.llm.digests import joined_sha256
 from rosterline.sources.tables import read_folder
 
 N_SHARDS = 16
@@ -78,11 +79,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= GOOD).cast("int")))
 
 
+def _whole_vectors(embeddings: DataFrame) -> DataFrame:
+    """Rows with a usable vector, and its components as whole 256ths."""
+    return embeddings.filter(search.usable("embedding")).withColumn(
+        "vector", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)))
+
+
 def vector_search(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, by inner product of integers."""
-    table = read_folder(spark, folder, "embeddings").filter(search.usable("embedding"))
-    vectors = table.select(F.col("vec_id").alias("id"), F.transform(
-        "embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    vectors = _whole_vectors(read_folder(spark, folder, "embeddings")).select(F.col("vec_id").alias("id"), "vector")
     return search.top_k(vectors, vectors.filter("id % 50 = 0"), 5)
 
 
@@ -103,3 +108,25 @@ def near_duplicates_3gram(spark: SparkSession, folder: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation from the view of each participant."""
     return chat.rotate_perspectives(read_folder(spark, folder, "conversations"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with equal texts, and the latest of each group, which stays."""
+    found = exact_duplicates.exact_duplicates(read_folder(spark, folder, "documents"), keep="last")
+    return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth vector and each of its five best positives."""
+    vectors = _whole_vectors(embeddings).select(F.col("vec_id").alias("id"), "label", "vector")
+    return negatives.hard_negatives(vectors, F.col("id") % 50 == 0)
+
+
+def conversation_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct opening of the conversations, and a digest of those that end with it."""
+    tree = prefixes.prefix_tree(turns, conversations)
+    ends = tree.ends.select(F.col("end_key").alias("group"), F.col("conv_id").alias("item")).filter("item IS NOT NULL")
+    digests = joined_sha256(ends).select(F.col("group").alias("end_key"), "sha256")
+    return (tree.nodes.join(digests, "end_key", "left")
+            .select("conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+                    F.col("saved_bytes").alias("saved_tokens"), F.coalesce("sha256", _hex(F.lit(""))).alias("ends_sha256")))

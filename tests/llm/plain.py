@@ -97,3 +97,43 @@ def nearest(vectors: dict, k: int) -> set:
             scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
             out |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:k], 1)}
     return out
+
+
+def copies(docs: list, keep=min) -> list:
+    """(id, id that stays, group size, digest) of each row."""
+    groups = defaultdict(list)
+    for i, text in docs:
+        groups[(text or "").translate(FOLD)].append(i)
+    return sorted((i, keep(ids), len(ids), sha(text)) for text, ids in groups.items() for i in ids)
+
+
+def hard_negatives(vectors: dict, anchors: list, n_positives=5, k=3, low=50, high=95) -> list:
+    """``vectors`` maps ids to a vector and a label."""
+    out = []
+    for a in anchors:
+        scores = sorted((-sum(x * y for x, y in zip(vectors[a][0], v)), i) for i, (v, _) in vectors.items() if i != a)
+        same = [x for x in scores if vectors[x[1]][1] == vectors[a][1]]
+        other = [x for x in scores if vectors[x[1]][1] != vectors[a][1]]
+        for p, positive in same[:n_positives]:
+            hard = [(-s, i) for s, i in other if low * -p <= 100 * -s <= high * -p]
+            out += [(a, positive, rank, i, -p, s) for rank, (s, i) in enumerate(hard[:k], 1)]
+    return sorted(out)
+
+
+def prefix_nodes(conversations: dict) -> list:
+    """(smallest member, depth, that of the parent, members, children, leaves, saved bytes, members that end) of each node."""
+    members, children, leaves, saved = defaultdict(list), defaultdict(int), defaultdict(int), defaultdict(int)
+    for conv, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[turns[:depth]].append(conv)
+    for node in members:
+        if node:
+            children[node[:-1]] += 1
+    for node in sorted(members, key=len, reverse=True):
+        leaves[node] += children[node] == 0
+        if node:
+            saved[node] += (len(members[node]) - 1) * len(node[-1][1].encode())
+            leaves[node[:-1]] += leaves[node]
+            saved[node[:-1]] += saved[node]
+    return sorted((m[0], len(node), members[node[:-1]][0] if node else None, len(m), children[node], leaves[node], saved[node],
+                   tuple(c for c in m if len(conversations[c]) == len(node))) for node, m in members.items())
