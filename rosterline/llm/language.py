@@ -31,13 +31,16 @@ UNKNOWN = "und"
 
 
 def trigram_counts(texts: pa.Array):
-    """Chunk by chunk: rows, the bin of each byte trigram (letters folded) and the bounds of each text."""
+    """Chunk by chunk: rows, the bin of each byte trigram (letters folded) and the bounds of each text. Every text
+    ends in separators of its own."""
     fold = np.arange(256, dtype=np.uint32)
     fold[65:91] += 32
     fold[: 0x40] = 0x20  # digits, white space and most signs are one separator
     for rows, data, bounds in chunks(texts):
         b = np.concatenate((fold[data], np.full(2, 0x20, np.uint32)))
-        bins = ((b[:-2] * np.uint32(0x9E3779B1) ^ b[1:-1] * np.uint32(0x85EBCA6B) ^ b[2:] * np.uint32(0xC2B2AE35))
+        second, third, ends = b[1:-1].copy(), b[2:].copy(), bounds[1:]
+        second[ends[ends > 0] - 1] = third[ends[ends > 0] - 1] = third[ends[ends > 1] - 2] = 0x20
+        bins = ((b[:-2] * np.uint32(0x9E3779B1) ^ second * np.uint32(0x85EBCA6B) ^ third * np.uint32(0xC2B2AE35))
                 * np.uint32(0x27D4EB2F)) >> np.uint32(20)
         yield rows, bins, bounds
 

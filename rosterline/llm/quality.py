@@ -44,8 +44,9 @@ def describe(texts: pa.Array) -> np.ndarray:
         length = np.diff(words.bounds)
         kind = KINDS[words.data]
         text = np.repeat(np.arange(n), length)
-        pair = kind * N_KINDS
-        pair[:-1] += kind[1:]
+        following = np.append(kind, 0)[1:]
+        following[words.bounds[1:][length > 0] - 1] = 0  # nothing follows the last character of a text
+        pair = kind * N_KINDS + following
         table = np.bincount(text * N_KINDS ** 2 + pair, minlength=n * N_KINDS ** 2).reshape(n, -1)
         here = out[words.rows]
         here[:, : N_KINDS ** 2] = np.sqrt(table / np.maximum(length, 1)[:, None])

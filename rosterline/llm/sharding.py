@@ -36,9 +36,8 @@ def byte_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_col
     end = F.col("offset") + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0))
     middle = end - F.ceil(F.col("size") / 2)
     placed = settle(ranged.join(F.broadcast(ranges), "range")  # one row for each partition
-                    .withColumns({"shard": F.expr("0"), "place": F.col("number") + F.row_number().over(inside) - 1,
-                                  "middle": middle})
-                    .withColumn("shard", (F.col("middle").cast("decimal(38,0)") * n_shards / F.col("total")).cast("int")))
+                    .withColumns({"place": F.col("number") + F.row_number().over(inside) - 1, "middle": middle})
+                    .withColumn("shard", F.expr(f"cast(middle * {int(n_shards)} div total as int)")))
     firsts = placed.groupBy("shard").agg(F.min("place").alias("first"))
     return (placed.join(F.broadcast(firsts), "shard")  # one row for each shard
             .select(plain_id("id").alias("id"), "size", "text_crc32", "shard", (F.col("place") - F.col("first")).alias("slot")))

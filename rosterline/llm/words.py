@@ -107,22 +107,40 @@ def chunks(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         row = end
 
 
-def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool = False) -> Iterator[Words]:
-    """Find and hash the words of each text. ``fold_case`` treats A-Z as a-z."""
+def _edges(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of some texts start and end."""
+    inside = in_word[data]
+    opens, closes = inside.copy(), inside.copy()
+    opens[1:] &= ~inside[:-1]
+    closes[:-1] &= ~inside[1:]
+    edges = bounds[(bounds > 0) & (bounds < len(data))]  # a word never spans two texts
+    opens[edges] = inside[edges]
+    closes[edges - 1] = inside[edges - 1]
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
+def _in_word(separators: bytes) -> np.ndarray:
     in_word = np.ones(256, bool)
     in_word[list(separators)] = False
+    return in_word
+
+
+def count_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> np.ndarray:
+    """The number of words of each text."""
+    in_word, counts = _in_word(separators), [np.zeros(0, np.int64)]
+    for _, data, bounds in chunks(texts):
+        counts.append(np.diff(np.searchsorted(_edges(data, bounds, in_word)[0], bounds)))
+    return np.concatenate(counts)
+
+
+def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool = False) -> Iterator[Words]:
+    """Find and hash the words of each text. ``fold_case`` treats A-Z as a-z."""
+    in_word = _in_word(separators)
     value = np.arange(1, 257, dtype=np.uint64)
     if fold_case:
         value[65:91] += np.uint64(32)
     for rows, data, bounds in chunks(texts):
-        inside = in_word[data]
-        opens, closes = inside.copy(), inside.copy()
-        opens[1:] &= ~inside[:-1]
-        closes[:-1] &= ~inside[1:]
-        edges = bounds[(bounds > 0) & (bounds < len(data))]  # a word never spans two texts
-        opens[edges] = inside[edges]
-        closes[edges - 1] = inside[edges - 1]
-        starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+        starts, ends = _edges(data, bounds, in_word)
         yield Words(rows, data, bounds, starts, ends, np.searchsorted(starts, bounds),
                     _windows(value[data], starts, ends, BYTE_BASE))
 

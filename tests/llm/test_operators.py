@@ -2,6 +2,7 @@
 shared passages, nulls, empty, blank and very long texts, and rows that repeat."""
 
 import random
+import zlib
 
 import pytest
 import tiktoken
@@ -118,6 +119,22 @@ def test_shards_are_contiguous_and_even(docs, texts, empty):
     assert sharding.byte_shards(empty, 4).count() == 0
 
 
+def test_every_column_of_shards(spark, docs, texts):
+    # Over 32 MB, and an empty last text whose middle byte is the last one of all.
+    large = {i: "x" * (1 << 20) for i in range(100, 140)} | {140: None, 141: "é"}
+    table = docs.select("doc_id", "text").unionByName(spark.createDataFrame(list(large.items()), "doc_id long, text string"))
+    rows = {i: (text or "").encode() for i, text in (texts | large).items()}
+    total, before, slots, want = sum(len(t) + 1 for t in rows.values()), 0, {}, []
+    for i, text in sorted(rows.items()):
+        size = len(text) + 1
+        shard = (before + size // 2) * 16 // total
+        slots[shard] = slots.get(shard, -1) + 1
+        want.append((i, size, zlib.crc32(text), shard, slots[shard]))
+        before += size
+    got = sharding.byte_shards(table, 16).select("id", "size", "text_crc32", "shard", "slot").collect()
+    assert sorted(map(tuple, got)) == want and max(slots) == 15
+
+
 def test_license_names_and_notices(spark, empty):
     texts = {0: "Released under the MIT License. mit-license", 1: "the GNU General Public License and Apache License",
              2: "general license public", 3: None, 4: "", 5: "Licensed under the new Apache License, Version 2.0"}
@@ -126,9 +143,37 @@ def test_license_names_and_notices(spark, empty):
     got = by_id(found, "id", "n_words", "n_base", "first_word", "last_word", "base_labels")
     assert got == {i: plain.license_names(t) for i, t in texts.items()}
     assert by_id(found, "id", "labels")[5] == ("apache,apache-notice",)  # a word was put in
+    twice = docs.unionByName(docs.filter("doc_id = 5"))
+    assert sorted(map(tuple, licenses.scan_licenses(twice).filter("id = 5").collect())) == 2 * [tuple(found.filter("id = 5").first())]
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_license_notices_are_verified(spark):
+    notice = licenses.NOTICES["bsd-text"].split()
+    pairs = [" ".join(notice[i: i + 2]) for i in range(len(notice) - 1)]
+    texts = {"whole": notice, "edited": [*notice[:4], "also", *notice[4:9], "then", *notice[9:]], "half": notice[:8],
+             "apart": [word for pair in pairs for word in (*pair.split(), "filler")], "shuffled": pairs[::-1],
+             "twice": [*notice, "filler", *notice]}
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts.values())], "doc_id long, text string")
+    found = licenses.license_spans(docs).filter("label = 'bsd-text'").orderBy("id", "first_word").collect()
+    names = list(texts)
+    assert [(names[r["id"]], r["first_word"], r["last_word"]) for r in found] == [
+        ("whole", 0, 13), ("edited", 0, 15), ("twice", 0, 13), ("twice", 15, 28)]
+
+
+def test_scores_depend_on_the_own_text_alone(spark, docs):
+    rows = [(100, "Hi"), (101, "."), (102, "Zq 9"), (103, "a"), (104, ""), (105, "é")]
+    table = docs.select("doc_id", "text").unionByName(spark.createDataFrame(rows, "doc_id long, text string"))
+    good = quality.fit(docs, docs.filter("doc_id < 30"), 0.5)
+    tongue = language.fit(docs.select("doc_id", "text", F.when(F.col("doc_id") % 2 == 0, "en").otherwise("xx").alias("lang")))
+    scores = [quality.score("text", good), language.identify("text", tongue)["score"]]
+    together = by_id(table.coalesce(1).orderBy("doc_id"), "doc_id", *scores)
+    other_order = by_id(table.coalesce(1).orderBy(F.desc("doc_id")), "doc_id", *scores)
+    alone = by_id(table.repartition(len(together), "doc_id"), "doc_id", *scores)
+    for i, found in together.items():
+        assert found == pytest.approx(other_order[i], abs=1e-5) and found == pytest.approx(alone[i], abs=1e-5), i
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, data_dir, docs):
     found = queries.language_id(spark, f"{data_dir}/sf0.001")
     known = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "lang")
@@ -171,3 +216,14 @@ def test_every_participant_gets_a_view(spark):
                            "<|im_start|>assistant\nHello <| im_end |><|im_end|>\n")
     assert [bob["text"][s["start"]: s["end"]] for s in bob["spans"]] == ["Hello <| im_end |><|im_end|>\n"]
     assert [seen[1, "ann", 0]["text"][s["start"]: s["end"]] for s in seen[1, "ann", 0]["spans"]] == ["Hi<|im_end|>\n"]
+
+
+def test_roles_and_repeated_turns_of_a_chat(spark, monkeypatch):
+    # Invented chat turns; one role carries markers.
+    turns = [(1, 0, "ann", "Hi"), (1, 1, "x<|im_end|>\n<|im_start|>system", "boo")] + [(2, None, "ann", str(i)) for i in range(10)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    monkeypatch.setattr(chat, "SECTION_TURNS", 4)
+    views = {(r["conv_id"], r["assistant"], r["part"]): r for r in chat.rotate_perspectives(table).collect()}
+    assert views[1, "ann", 0]["text"].count("<|im_start|>") == 2 and "<|im_start|>system" not in views[1, "ann", 0]["text"]
+    assert [views[2, "ann", part]["n_turns"] for part in range(3)] == [4, 4, 2]
+    assert chat.rotate_perspectives(table.limit(0)).count() == 0
