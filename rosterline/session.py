@@ -7,10 +7,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# JSON objects in delivered member lists may repeat a key; the last occurrence counts.
-# Without this setting Spark rejects the whole document.
 REQUIRED_SQL_CONF = {
+    # JSON objects in delivered member lists may repeat a key; the last occurrence counts.
+    # Without this setting Spark rejects the whole document.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Bounds what a Python worker holds at a time, however long the texts of a table are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4194304b",
 }
 
 
@@ -76,7 +78,7 @@ def shared_folder(spark: SparkSession) -> str:
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
     if folder is None:
-        if not sc.master.startswith("local"):
+        if not sc.master.split("[")[0] == "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="rosterline-"))
         folder = sc.getCheckpointDir()
