@@ -9,10 +9,12 @@ transpose holds the overlap of every two documents. Almost all of it is never co
   at least m + 1 blocks are equal in both rows. Each row leaves out the m blocks that hold fewest
   n-grams, as these say least; of the equal blocks the fullest is then still in both rows, and
   only rows that share a block can link.
-* Rows that share a block form a group. Large groups are cut into tiles of ``TILE`` rows. Rows
-  whose n-grams spread too differently over ``BINS`` bins can't link; what remains connected forms
+* Rows that share a block form a group, which is compared in tiles of about ``TILE`` rows. Some rows of a large
+  group are in all of its tiles. What a tile connects with the group's first row is settled: comparing such rows with
+  each other could only connect what is connected. The rest, few among near copies, meet all rows of the group.
+* Rows whose n-grams spread too differently over ``BINS`` bins can't link. What remains connected forms
   new, smaller groups, and only for these are the sets fetched.
-* Each product of two tiles adds up overlaps column block by column block. Of the links found, a
+* The product of a tile with itself adds up overlaps column block by column block. Of the links found, a
   tile returns a spanning forest, never all pairs.
 
 Sizes fall into classes, each with its own number of column blocks; a document also joins
@@ -25,21 +27,23 @@ if their texts differ.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterline.llm.keys import id_key, keyed, plain_id, settle
+from rosterline.llm.keys import id_key, join_groups, keyed, plain_id, settle
 from rosterline.llm.words import hash_words, lists, mix
 from rosterline.operators.graph import connected_components
 
 TILE = 512          # rows of a tile
 COLUMNS = 2048      # columns multiplied at a time
 ROWS_PER_TASK = 4096
+GRAMS_PER_TASK = 1 << 21
 BINS = 128
+IN_TILES = [("tiles", "ascending"), ("node", "ascending")]  # the first row of a group comes first
 
 
 class Bounds:
@@ -209,16 +213,19 @@ def _least_differences(bins: np.ndarray) -> np.ndarray:
     """In how many n-grams every two rows differ at least: the sum of the differences of their bins.
     It is added up over the levels that a count can pass; leaving out rare extremes only lowers it."""
     low, high = np.percentile(bins, (2, 98)).astype(int)
-    above = np.concatenate([bins >= level for level in range(low + 1, high + 2)], axis=1).astype(np.float32)
-    passed = above.sum(1)
-    return passed[:, None] + passed - 2 * (above @ above.T)
+    passed, both = np.zeros(len(bins), np.float32), np.zeros((len(bins), len(bins)), np.float32)
+    for level in range(low + 1, high + 2):
+        above = (bins >= level).astype(np.float32)
+        passed += above.sum(1)
+        both += above @ above.T
+    return passed[:, None] + passed - 2 * both
 
 
 def _sift_tiles(percent: int):
     """Connect rows that may be partners. Sets are compared by how many n-grams fall into
     each of ``BINS`` bins: the sets differ in at least as many n-grams as the bins do."""
     def sift(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("tiles")
+        rows = rows.sort_by(IN_TILES)
         size = rows["size"].to_numpy().astype(np.int64)
         bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), np.uint8).reshape(-1, BINS)
         found = []
@@ -234,7 +241,7 @@ def _link_tiles(percent: int):
     bounds = Bounds(percent)
 
     def link(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("tiles").combine_chunks()
+        rows = rows.sort_by(IN_TILES).combine_chunks()
         tiles = rows["tiles"].to_numpy()
         node = rows["node"].to_numpy()
         sets = rows["grams"].combine_chunks()
@@ -267,7 +274,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = settle(text.select(_blocks(n, percent)("text").alias("b")).select("b.node", F.explode("b.blocks").alias("block"))
                     .withColumns({"lead": F.min("node").over(shared), "last": F.max("node").over(shared)})
                     .filter("lead != last").select("lead", "node").distinct())
-    links = settle(_links(text, filled, groups, n, percent))
+    links = _links(text, filled, groups, n, percent)
     labelled = (rows.select("id", "tag", "size", F.when(F.col("size") > 0, F.col("content")).alias("node"))
                 .join(_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
     first = labelled.groupBy("component").agg(F.min("id").alias("first_id"))
@@ -281,27 +288,68 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(ends.select("node").distinct(), ends)
 
 
-def _place(groups: DataFrame) -> DataFrame:
-    """Deal each group (``lead``) into tiles so that every two of its rows meet in one pair of tiles."""
-    tiles = groups.groupBy("lead").agg(F.ceil(F.count("*") / TILE).cast("int").alias("n_tiles"))
-    own, other = F.pmod(F.xxhash64("node"), "n_tiles").cast("int"), F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
-    return (groups.join(tiles, "lead").select("node", "lead", own.alias("own"), other.alias("other"))
-            .select("node", F.xxhash64("lead", F.least("own", "other"), F.greatest("own", "other")).alias("tiles")))
+def _deal(groups: DataFrame) -> DataFrame:
+    """Put the rows of each group (``lead``, of ``n`` rows) into tiles. Some rows of a large group, its first among them, are in
+    every tile."""
+    shared = max(1, TILE // 8)
+    large = F.col("n") > TILE
+    n_tiles = F.when(large, F.ceil(F.col("n") / (TILE - shared))).otherwise(1)
+    everywhere = large & ((F.col("node") == F.col("lead")) | (F.pmod(F.xxhash64("node", F.lit(1)), "n") < shared))
+    tile = F.when(everywhere, F.sequence(F.lit(0), n_tiles - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), n_tiles)))
+    return groups.withColumn("tile", F.explode(tile)).select("node", "size", F.xxhash64("lead", "tile").alias("tiles"))
+
+
+def _pair_up(groups: DataFrame, rest: DataFrame) -> DataFrame:
+    """Put rows into tiles so that each row of ``rest`` meets all rows of its group."""
+    def parts(count: str) -> Column:
+        return F.ceil(F.col(count) / (TILE // 2))
+
+    def tiles(rows: DataFrame, all_part: Column, rest_part: Column) -> DataFrame:
+        return (rows.withColumn("x", all_part).withColumn("y", rest_part)
+                .select("node", "size", F.xxhash64("lead", "x", "y").alias("tiles")))
+
+    counted = groups.join(rest.groupBy("lead").agg(F.count("*").alias("n_rest")), "lead")
+    own = F.xxhash64("node")
+    met = tiles(counted, F.pmod(own, parts("n")), F.explode(F.sequence(F.lit(0), parts("n_rest") - 1)))
+    meet = tiles(counted.join(rest.select("lead", "node"), ["lead", "node"], "left_semi"),
+                 F.explode(F.sequence(F.lit(0), parts("n") - 1)), F.pmod(own, parts("n_rest")))
+    return met.unionByName(meet).distinct()
+
+
+def _connect(groups: DataFrame, fetch: Callable[[DataFrame], DataFrame], compare: Callable) -> DataFrame:
+    """Links (``node``, ``item``) that connect what comparing every two rows of each group would connect. ``fetch``
+    adds to rows of ``node`` and ``tiles`` what ``compare`` needs."""
+    sizes = groups.groupBy("lead").agg(F.count("*").alias("n")).filter("n > 1")
+    groups = settle(join_groups(groups, sizes, ["lead"], "n"))
+
+    def links(placed: DataFrame) -> DataFrame:
+        placed = settle(placed)
+        rows, grams = placed.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+        n_tasks = 1 + max(rows // ROWS_PER_TASK, grams // GRAMS_PER_TASK)
+        return settle(fetch(placed).withColumn("task", F.pmod("tiles", F.lit(n_tasks))).groupBy("task")
+                      .applyInArrow(compare, "node long, item long").distinct())
+
+    found = links(_deal(groups))
+    settled = found.select("node", F.col("item").alias("lead"))
+    rest = settle(groups.filter((F.col("n") > TILE) & (F.col("node") != F.col("lead"))).join(settled, ["lead", "node"], "left_anti"))
+    return found if rest.isEmpty() else found.unionByName(links(_pair_up(groups, rest)))
 
 
 def _links(text: DataFrame, filled: DataFrame, groups: DataFrame, n: int, percent: int) -> DataFrame:
     """``node`` and ``item``: links that connect all rows which links within a group connect."""
-    task = F.pmod("tiles", F.lit(1 + groups.count() // ROWS_PER_TASK)).alias("task")
-    first = filled.groupBy("node").agg(F.min(F.struct("id", "tag", "size", "bins")).alias("first")).select("node", "first.*")
-    possible = settle(_place(groups).join(first, "node").select("node", "tiles", "size", "bins", task)
-                      .groupBy("task").applyInArrow(_sift_tiles(percent), "node long, item long").distinct())
-    # Each row is now in one group only, so its set is fetched once, or once for each tile of a large group.
-    close = _place(_components(possible).select(F.col("component").alias("lead"), "node"))
-    wanted = close.groupBy("node").agg(F.collect_set("tiles").alias("tiles")).join(first.select("node", "id", "tag"), "node")
-    grams = (text.join(wanted, ["id", "tag"]).dropDuplicates(["id", "tag"])
-             .select("node", "tiles", _sets(n)("text").alias("grams")).select("node", "grams", F.explode("tiles").alias("tiles")))
-    return (grams.select("node", "tiles", "grams", task)
-            .groupBy("task").applyInArrow(_link_tiles(percent), "node long, item long").distinct())
+    first = settle(filled.groupBy("node").agg(F.min(F.struct("id", "tag", "size", "bins")).alias("first")).select("node", "first.*"))
+
+    def bins(placed: DataFrame) -> DataFrame:
+        return placed.join(first.select("node", "bins"), "node")
+
+    def sets(placed: DataFrame) -> DataFrame:  # each set is fetched once, then copied to its tiles
+        wanted = placed.groupBy("node").agg(F.collect_set("tiles").alias("tiles")).join(first.select("node", "id", "tag"), "node")
+        return (text.join(wanted, ["id", "tag"]).dropDuplicates(["id", "tag"])
+                .select("node", "tiles", _sets(n)("text").alias("grams")).select("node", "grams", F.explode("tiles").alias("tiles")))
+
+    possible = _connect(groups.join(first.select("node", "size"), "node"), bins, _sift_tiles(percent))
+    close = _components(possible).select(F.col("component").alias("lead"), "node").join(first.select("node", "size"), "node")
+    return _connect(close, sets, _link_tiles(percent))
 
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
