@@ -35,9 +35,9 @@ _SPACE = r"\s\x0B\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205
 UNIT_EDGE = f"(?= )(?<=[^{_SPACE}])"
 
 NO_RANK = np.int32(-1)
-MAX_BATCH_SYMBOLS = 1 << 21
+MAX_BATCH_SYMBOLS = 1 << 20
 ROWS_AT_ONCE = 3072
-UNITS_AT_ONCE = 1 << 19
+UNITS_AT_ONCE = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

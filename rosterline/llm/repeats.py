@@ -4,9 +4,15 @@ Every window of ``window`` consecutive words gets a Rabin-Karp hash. Spark bring
 hashes together; of each, the earliest window stays and the words under all later ones
 go. Order is by id, then by place in the text. Windows are judged on the input as it is.
 
-What is shuffled is small: the hashes of some hundred documents travel packed, one row for
-each hash range, and of windows that repeat among those documents only the first has its
-hash sent. So a passage that a third of all documents hold costs one hash per such packet.
+What is shuffled is small, and in proportion to the text:
+
+* The windows of some hundred documents travel as a packet, cut by hash range. A window is its place in the packet and its
+  hash; of windows that repeat within a packet only the first is sent, as the later ones are known to go. So a passage
+  that a third of all documents hold costs one hash per packet.
+* Each range reports which windows other packets have too. Only for these the packet's list of documents, which travels
+  once, is looked up, and the earliest place of each is found.
+
+Ranges are picked by a second hash, so equal windows agree in more than 64 bits, the more the larger the corpus is.
 
 Defined cases: null and blank texts have no words and lose none; rows that repeat both id
 and text count as one document and get equal results; of rows that repeat an id with
@@ -23,33 +29,33 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.llm.keys import id_key, keyed
-from rosterline.llm.words import hash_words, lists
+from rosterline.llm.keys import id_key, keyed, settle
+from rosterline.llm.words import SECOND_BASE, hash_words, lists, mix
 
 WINDOW = 20
+PACKET_BYTES = (1 << 21) - 4096
 # Text bytes whose windows one hash range holds: about four million windows.
 RANGE_BYTES = 24 << 20
 
-PACKET = ("bucket int, ids array<long>, tags array<long>, sizes array<int>, "
-          "fresh_at binary, fresh_hash binary, known_at binary")
-REPEATS = "id long, tag long, start int"
+# Windows of one range: ``at`` and ``hashes``. A packet's documents: ``ids``, ``tags``, ``sizes`` and, as ``at``, all known repeats.
+PACKET = "range int, packet long, at binary, hashes binary, ids array<long>, tags array<long>, sizes array<int>"
+NAMED = "id long, tag long, known array<int>, starts array<int>, ranges array<int>, hashes array<long>"
 
 
 def _pack(places: np.ndarray) -> bytes:
-    """Rising positions as byte-sized steps; 255 stands for a step of 255 and more to come."""
+    """Rising positions as steps, each in as few bytes as the largest needs; the first byte tells how many."""
     steps = np.diff(places, prepend=0)
-    full = steps // 255
-    out = np.full(int(full.sum()) + len(steps), 255, np.uint8)
-    out[np.cumsum(full + 1) - 1] = steps % 255
-    return out.tobytes()
+    kind = np.min_scalar_type(steps.max(initial=0))
+    return bytes([kind.itemsize]) + steps.astype(kind).tobytes()
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    steps = np.frombuffer(data, np.uint8)
-    return np.cumsum(steps, dtype=np.int64)[steps != 255]
+    return np.cumsum(np.frombuffer(data, f"u{data[0]}", offset=1), dtype=np.int64)
+
 
+def _packets(window: int, n_ranges: int):
+    names = [column.split()[0] for column in PACKET.split(", ")]
 
-def _packets(window: int, n_buckets: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.sort_by([("id", "ascending"), ("tag", "ascending")])
@@ -57,64 +63,79 @@ def _packets(window: int, n_buckets: int):
             new = np.ones(len(ids), bool)
             new[1:] = (ids[1:] != ids[:-1]) | (tags[1:] != tags[:-1])
             batch, ids, tags = batch.filter(pa.array(new)), ids[new], tags[new]
-            for words in hash_words(batch["text"]):
-                hashes, at = words.grams(window)
+            for words in hash_words(batch["text"], size=PACKET_BYTES):
+                hashes, _ = words.grams(window)
                 if not len(hashes):
                     continue
                 sizes = np.maximum(words.counts - window + 1, 0)
+                held = np.flatnonzero(sizes)
+                docs = ids[words.rows][held], tags[words.rows][held], sizes[held].astype(np.int32)
+                packet = int(mix(np.cumsum(mix(docs[0].view(np.uint64) ^ mix(docs[1].view(np.uint64)))))[-1].view(np.int64))
                 order = np.argsort(hashes, kind="stable")  # equal hashes stay in document order
                 fresh = np.ones(len(hashes), bool)
                 fresh[order[1:]] = hashes[order[1:]] != hashes[order[:-1]]
-                bucket = (hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
-                by_bucket = np.argsort(bucket.astype(np.uint16 if n_buckets < 65536 else np.uint32), kind="stable")
-                edges = np.searchsorted(bucket[by_bucket], np.arange(n_buckets + 1))
-                rows = []
-                for b in np.flatnonzero(np.diff(edges)).tolist():
-                    here = by_bucket[edges[b]: edges[b + 1]]
-                    new = fresh[here]
-                    rows.append((b, _pack(here[new]), hashes[here[new]].tobytes(), _pack(here[~new])))
-                held = np.flatnonzero(sizes)
-                once = [lists(np.tile(x[held], len(rows)), np.full(len(rows), len(held)), kind)
-                        for x, kind in ((ids[words.rows], pa.int64()), (tags[words.rows], pa.int64()),
-                                        (sizes.astype(np.int32), pa.int32()))]
-                bucket_no, fresh_at, fresh_hash, known_at = zip(*rows)
+                second = words.grams(window, SECOND_BASE)[0]
+                at = np.flatnonzero(fresh)
+                own = ((second[at] >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int32)
+                at = at[np.argsort(own, kind="stable")]
+                edges = np.append(0, np.cumsum(np.bincount(own, minlength=n_ranges)))
+                rows = [(r, _pack(at[edges[r]: edges[r + 1]]), hashes[at[edges[r]: edges[r + 1]]].tobytes())
+                        for r in np.flatnonzero(np.diff(edges)).tolist()]
+                ranges, places, keys = zip(*rows, (packet % n_ranges, _pack(np.flatnonzero(~fresh)), None))
+                last = np.append(np.zeros(len(rows), np.int64), 1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(bucket_no, pa.int32()), *once, pa.array(fresh_at, pa.binary()),
-                     pa.array(fresh_hash, pa.binary()), pa.array(known_at, pa.binary())],
-                    names=[c.split()[0] for c in PACKET.split(", ")])
+                    [pa.array(ranges, pa.int32()), pa.array(np.full(len(ranges), packet)), pa.array(places, pa.binary()),
+                     pa.array(keys, pa.binary()), *(lists(x, last * len(held), pa.from_numpy_dtype(x.dtype)) for x in docs)], names=names)
     return pack
 
 
-def _places(row: dict, column: str, which: np.ndarray | slice) -> np.ndarray:
-    """Document and first word of some of a packet's windows: rows of id, tag and start."""
-    at = _unpack(row[column].as_py())[which]
-    ids, tags, sizes = (row[c].values.to_numpy() for c in ("ids", "tags", "sizes"))
-    ends = np.cumsum(sizes)
-    doc = np.searchsorted(ends, at, "right")
-    return np.stack((ids[doc], tags[doc], at - (ends - sizes)[doc]))
-
-
-def _later_windows(packets: pa.Table) -> pa.Table:
-    """Of all windows in one hash range, those that an equal one precedes."""
-    rows = [{c: batch[c][i] for c in batch.schema.names} for batch in packets.to_batches() for i in range(len(batch))]
-    hashes = [np.frombuffer(row["fresh_hash"].as_py(), np.uint64) for row in rows]
-    edges = np.cumsum([0, *map(len, hashes)])
-    hashes = np.concatenate(hashes)
+def _shared_windows(rows: pa.Table) -> pa.Table:
+    """Of the windows in one hash range, those that several packets have. Lists of documents pass through."""
+    windows = rows.filter(pc.is_valid(rows["hashes"]))
+    keys = [np.frombuffer(data, np.uint64) for data in windows["hashes"].to_pylist()]
+    docs = rows.filter(pc.is_null(rows["hashes"]))
+    if not keys:
+        return docs
+    edges, hashes = np.cumsum([0, *map(len, keys)]), np.concatenate(keys)
     order = np.argsort(hashes)
     same = hashes[order[1:]] == hashes[order[:-1]]
     shared = np.zeros(len(hashes), bool)
     shared[order[1:][same]] = shared[order[:-1][same]] = True
     del order, same
-    fresh = np.concatenate([_places(row, "fresh_at", shared[lo:hi]) for row, lo, hi in zip(rows, edges, edges[1:])], 1)
-    hashes = hashes[shared]
-    order = np.lexsort((fresh[2], fresh[1], fresh[0], hashes))
-    fresh, hashes = fresh[:, order], hashes[order]
-    begins = np.ones(len(hashes), bool)
-    begins[1:] = hashes[1:] != hashes[:-1]
-    first = fresh[:, begins][:, np.cumsum(begins) - 1]
-    known = [_places(row, "known_at", slice(None)) for row in rows]
-    found = np.concatenate((fresh[:, (fresh != first).any(0)], *known), 1)
-    return pa.table({"id": found[0], "tag": found[1], "start": found[2].astype(np.int32)})
+    kept, places, found = [], [], []
+    for row, (lo, hi, at) in enumerate(zip(edges[:-1], edges[1:], windows["at"])):
+        if shared[lo:hi].any():
+            kept.append(row)
+            places.append(_pack(_unpack(at.as_py())[shared[lo:hi]]))
+            found.append(hashes[lo:hi][shared[lo:hi]].tobytes())
+    windows = windows.take(pa.array(kept, pa.int64()))
+    for name, values in (("at", places), ("hashes", found)):
+        windows = windows.set_column(windows.column_names.index(name), name, pa.array(values, pa.binary()))
+    return pa.concat_tables([windows, docs])
+
+
+def _name_documents(rows: pa.Table) -> pa.Table:
+    """For each document of a packet, the first words of its known repeats and of the windows that other packets have."""
+    docs = rows.filter(pc.is_null(rows["hashes"])).slice(0, 1)
+    ids, tags, sizes = (docs[c].combine_chunks().flatten().to_numpy() for c in ("ids", "tags", "sizes"))
+    ends = np.cumsum(sizes)
+
+    def by_document(places: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+        order = np.argsort(places)
+        doc = np.searchsorted(ends, places[order], "right")
+        counts = np.bincount(doc, minlength=len(ids))
+        starts = (places[order] - (ends - sizes)[doc]).astype(np.int32)
+        return [lists(x, counts, pa.from_numpy_dtype(x.dtype)) for x in (starts, *(c[order] for c in columns))]
+
+    windows = rows.filter(pc.is_valid(rows["hashes"]))
+    places = [_unpack(data) for data in windows["at"].to_pylist()]
+    hashes = np.frombuffer(b"".join(windows["hashes"].to_pylist()), np.int64)
+    ranges = np.repeat(windows["range"].to_numpy(), [len(p) for p in places]).astype(np.int32)
+    found = pa.table([pa.array(ids), pa.array(tags), *by_document(_unpack(docs["at"][0].as_py())),
+                      *by_document(np.concatenate([*places, np.zeros(0, np.int64)]), ranges, hashes)],
+                     [column.split()[0] for column in NAMED.split(", ")])
+    some = pc.add(pc.list_value_length(found["known"]), pc.list_value_length(found["starts"]))
+    return found.filter(pc.greater(some, 0))
 
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -124,8 +145,15 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     text = keyed(docs, id_col, text_col)
     size = text.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     packets = text.mapInArrow(_packets(window, 1 + size // RANGE_BYTES), PACKET)
-    return (packets.groupBy("bucket").applyInArrow(_later_windows, REPEATS)
-            .groupBy("id", "tag").agg(F.collect_list("start").alias("starts")))
+    named = settle(packets.groupBy("range").applyInArrow(_shared_windows, PACKET)
+                   .groupBy("packet").applyInArrow(_name_documents, NAMED))
+    first = (named.select("id", "tag", F.explode(F.arrays_zip("starts", "ranges", "hashes")).alias("w"))
+             .groupBy("w.ranges", "w.hashes").agg(F.min(F.struct("id", "tag", "w.starts")).alias("first")).select("first.*"))
+    none = F.array().cast("array<int>")
+    both = (named.select("id", "tag", F.concat("known", "starts").alias("all"), none.alias("stay"))
+            .unionByName(first.select("id", "tag", none.alias("all"), F.array("starts").alias("stay"))))
+    starts = F.array_except(F.flatten(F.collect_list("all")), F.flatten(F.collect_list("stay")))
+    return both.groupBy("id", "tag").agg(starts.alias("starts")).filter(F.size("starts") > 0)
 
 
 def _cut(window: int):

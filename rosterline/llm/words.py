@@ -18,13 +18,14 @@ import pyarrow as pa
 
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD1342543DE82EF95
+SECOND_BASE = 0xAF251AF3B0F025B5  # for a second, independent hash of the same words
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 # Everything in ASCII but letters and digits.
 NOT_ALPHANUMERIC = bytes(b for b in range(0x80) if not chr(b).isalnum())
 
 # Just below a power of two, as tables of powers are as long as the next one.
-CHUNK_BYTES = (1 << 21) - 4096
+CHUNK_BYTES = (1 << 19) - 4096
 
 
 @lru_cache(maxsize=4)
@@ -80,12 +81,12 @@ class Words:
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
-    def grams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+    def grams(self, n: int, base: int = WORD_BASE) -> tuple[np.ndarray, np.ndarray]:
         """Rolling hashes of every n consecutive words of one text, with the index of
         their first word."""
         at = np.arange(len(self.hashes))
         at = at[at + n <= np.repeat(self.first[1:], self.counts)]
-        return _windows(self.hashes, at, at + n, WORD_BASE), at
+        return _windows(self.hashes, at, at + n, base), at
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,13 +97,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)), bounds
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Consecutive texts of about CHUNK_BYTES together, or one longer text: their rows,
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Consecutive texts of about ``size`` bytes together, or one longer text: their rows,
     bytes and bounds. Keeps temporary arrays small whatever the size of a batch."""
     data, bounds = text_bytes(texts)
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + CHUNK_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
         yield slice(row, end), data[bounds[row]: bounds[end]], bounds[row: end + 1] - bounds[row]
         row = end
 
@@ -133,13 +134,13 @@ def count_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> np.ndarray:
     return np.concatenate(counts)
 
 
-def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool = False) -> Iterator[Words]:
-    """Find and hash the words of each text. ``fold_case`` treats A-Z as a-z."""
+def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool = False, size: int = CHUNK_BYTES) -> Iterator[Words]:
+    """Find and hash the words of each text, in chunks of ``size`` bytes. ``fold_case`` treats A-Z as a-z."""
     in_word = _in_word(separators)
     value = np.arange(1, 257, dtype=np.uint64)
     if fold_case:
         value[65:91] += np.uint64(32)
-    for rows, data, bounds in chunks(texts):
+    for rows, data, bounds in chunks(texts, size):
         starts, ends = _edges(data, bounds, in_word)
         yield Words(rows, data, bounds, starts, ends, np.searchsorted(starts, bounds),
                     _windows(value[data], starts, ends, BYTE_BASE))

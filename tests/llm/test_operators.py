@@ -4,6 +4,7 @@ shared passages, nulls, empty, blank and very long texts, and rows that repeat."
 import random
 import zlib
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -84,6 +85,19 @@ def test_repeated_passages_are_cut(spark, docs, texts, empty):
     assert sorted(map(tuple, twice.collect()), key=repr) == [(1, 150), (None, 0), (None, 0)]
 
 
+def test_packets_grow_with_the_text_and_not_with_the_number_of_ranges(spark, docs, texts, monkeypatch):
+    rng = random.Random(9)
+    table = pa.RecordBatch.from_pylist([{"id": i, "tag": i, "text": " ".join(str(rng.random()) for _ in range(300))} for i in range(400)])
+
+    def size(n_ranges):
+        return sum(sum(len(row["at"]) + len(row["hashes"] or b"") + 20 * len(row["ids"]) + 12 for row in packet.to_pylist())
+                   for packet in repeats._packets(20, n_ranges)([table]))
+    assert size(1250) < 1.5 * size(5)
+    monkeypatch.setattr(repeats, "RANGE_BYTES", 1000)  # hundreds of ranges
+    found = repeats.remove_repeats(docs.repartition(7)).select("doc_id", "repeats.n_words", "repeats.n_removed")
+    assert by_id(found, "doc_id", "n_words", "n_removed") == {i: w[:2] for i, w in plain.without_repeats(texts).items()}
+
+
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
 def test_near_duplicate_groups_lose_no_link(docs, texts, empty, n, percent, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE", 4)  # so that a group spans several tiles
