@@ -12,7 +12,7 @@ transpose holds the overlap of every two documents. Almost all of it is never co
 * Rows that share a block form a group, which is compared in tiles of about ``TILE`` rows. Some rows of a large
   group are in all of its tiles. What a tile connects with the group's first row is settled: comparing such rows with
   each other could only connect what is connected. The rest, few among near copies, meet all rows of the group.
-* Rows whose n-grams spread too differently over ``BINS`` bins can't link. What remains connected forms
+* Rows whose n-grams spread too differently over some bins can't link. What remains connected forms
   new, smaller groups, and only for these are the sets fetched.
 * The product of a tile with itself adds up overlaps column block by column block. Of the links found, a
   tile returns a spanning forest, never all pairs.
@@ -42,7 +42,7 @@ TILE = 512          # rows of a tile
 COLUMNS = 2048      # columns multiplied at a time
 ROWS_PER_TASK = 4096
 GRAMS_PER_TASK = 1 << 21
-BINS = 128
+FEWEST_BINS = 128   # long texts have more, one for two to four n-grams
 IN_TILES = [("tiles", "ascending"), ("node", "ascending")]  # the first row of a group comes first
 
 
@@ -128,11 +128,14 @@ def _profile(n: int):
         kinds = [("size", pa.int32()), ("content", pa.int64()), ("bins", pa.binary())]
         out = [pa.array([], pa.struct(kinds))]
         for hashes, sizes in gram_sets(texts, n):
-            slot = np.repeat(np.arange(len(sizes)), sizes) * BINS + (hashes & np.uint64(BINS - 1)).astype(np.int64)
-            bins = np.minimum(np.bincount(slot, minlength=len(sizes) * BINS), 255).astype(np.uint8).reshape(-1, BINS)
+            n_bins = np.maximum(FEWEST_BINS, 1 << np.maximum(np.frexp(sizes)[1] - 2, 0)).astype(np.int64)
+            first = np.cumsum(n_bins) - n_bins
+            bin_of = (hashes & np.repeat(n_bins - 1, sizes).astype(np.uint64)).astype(np.int64)
+            held = np.bincount(np.repeat(first, sizes) + bin_of, minlength=int(n_bins.sum()))
+            bins = np.minimum(held, 255).astype(np.uint8).tobytes()
             out.append(pa.StructArray.from_arrays(
                 [pa.array(sizes, pa.int32()), pa.array(_contents(hashes, sizes).view(np.int64)),
-                 pa.array([row.tobytes() for row in bins], pa.binary())], names=[k for k, _ in kinds]))
+                 pa.array([bins[at: at + n] for at, n in zip(first.tolist(), n_bins.tolist())], pa.binary())], names=[k for k, _ in kinds]))
         return pa.concat_arrays(out)
     return profile
 
@@ -223,15 +226,20 @@ def _least_differences(bins: np.ndarray) -> np.ndarray:
 
 def _sift_tiles(percent: int):
     """Connect rows that may be partners. Sets are compared by how many n-grams fall into
-    each of ``BINS`` bins: the sets differ in at least as many n-grams as the bins do."""
+    each bin: the sets differ in at least as many n-grams as the bins do."""
+    def fold(rows: list[bytes]) -> np.ndarray:
+        """Bins are numbered by the last bits of a hash, so a row of many becomes one of fewer by adding up its parts."""
+        least = min(map(len, rows))
+        return np.stack([np.frombuffer(row, np.uint8).reshape(-1, least).sum(0, dtype=np.int32) for row in rows])
+
     def sift(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by(IN_TILES)
         size = rows["size"].to_numpy().astype(np.int64)
-        bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), np.uint8).reshape(-1, BINS)
+        bins = rows["bins"].to_pylist()
         found = []
         for lo, hi in _groups(rows["tiles"].to_numpy()):
             both = size[lo:hi, None] + size[lo:hi]
-            a, b = _forest(_least_differences(bins[lo:hi]) * (100 + percent) <= both * (100 - percent))
+            a, b = _forest(_least_differences(fold(bins[lo:hi])) * (100 + percent) <= both * (100 - percent))
             found.append((a + lo, b + lo))
         return _edges(rows["node"].to_numpy(), found)
     return sift
@@ -301,19 +309,14 @@ def _deal(groups: DataFrame) -> DataFrame:
 
 def _pair_up(groups: DataFrame, rest: DataFrame) -> DataFrame:
     """Put rows into tiles so that each row of ``rest`` meets all rows of its group."""
-    def parts(count: str) -> Column:
-        return F.ceil(F.col(count) / (TILE // 2))
-
-    def tiles(rows: DataFrame, all_part: Column, rest_part: Column) -> DataFrame:
-        return (rows.withColumn("x", all_part).withColumn("y", rest_part)
-                .select("node", "size", F.xxhash64("lead", "x", "y").alias("tiles")))
-
-    counted = groups.join(rest.groupBy("lead").agg(F.count("*").alias("n_rest")), "lead")
-    own = F.xxhash64("node")
-    met = tiles(counted, F.pmod(own, parts("n")), F.explode(F.sequence(F.lit(0), parts("n_rest") - 1)))
-    meet = tiles(counted.join(rest.select("lead", "node"), ["lead", "node"], "left_semi"),
-                 F.explode(F.sequence(F.lit(0), parts("n") - 1)), F.pmod(own, parts("n_rest")))
-    return met.unionByName(meet).distinct()
+    counted = join_groups(groups, rest.groupBy("lead").agg(F.count("*").alias("n_rest")), ["lead"], "n_rest")
+    marked = counted.join(rest.select("lead", "node", F.lit(True).alias("open")), ["lead", "node"], "left")
+    # Rows of the rest are dealt into the first parts of the group, the others into the last ones.
+    first, last = F.ceil(F.col("n_rest") / TILE), F.ceil((F.col("n") - F.col("n_rest")) / TILE)
+    own = F.when(F.col("open"), F.pmod(F.xxhash64("node"), first)).otherwise(first + F.pmod(F.xxhash64("node"), last))
+    other = F.explode(F.sequence(F.lit(0), F.when(F.col("open"), first + last).otherwise(first) - 1))
+    return (marked.withColumns({"own": own, "other": other})
+            .select("node", "size", F.xxhash64("lead", F.least("own", "other"), F.greatest("own", "other")).alias("tiles")))
 
 
 def _connect(groups: DataFrame, fetch: Callable[[DataFrame], DataFrame], compare: Callable) -> DataFrame:
