@@ -21,7 +21,7 @@ from rosterline.operators import agents as agent_reports
 from rosterline.operators import companies, graph, lookup, matching, merge, profile, quality, sketch, staging, weights
 from rosterline.plans import runs
 from rosterline.session import prepare, run_folder, shared_folder
-from rosterline.sources import files
+from rosterline.sources import csvtext, files
 from rosterline.sources.schemas import SCHEMAS
 from rosterline.sources.store import TableStore
 from rosterline.sources.tables import read_folder, table_path
@@ -392,6 +392,14 @@ def company_file_load(spark: SparkSession, folder: str) -> DataFrame:
     return store.write("company_info_raw", loaded)
 
 
+def company_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load company pages delivered as CSV text; writes the bronze table and a quarantine of broken records."""
+    store = open_store(spark, folder, "company-csv-load")
+    loaded, rejected = csvtext.company_csv_load(_t(spark, folder, "company_csv_files"), RUN_TS)
+    store.write("company_csv_quarantine", rejected)
+    return store.write("company_info_raw", loaded)
+
+
 def agent_file_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered agent files; writes the agent table and its quarantine."""
     store = open_store(spark, folder, "agent-load")

@@ -57,12 +57,17 @@ def with_defaults(delivered: DataFrame, name: str, load_time: dt.datetime) -> Da
     return delivered.select(cols)
 
 
-def _reasons(name: str, checks: list[str], json_cols: list[str]) -> Column:
+def _reasons(checks: list[str], json_cols: list[str]) -> Column:
     rules = [F.when(F.col(c).isNotNull() & ~keys.is_uuid(F.col(c)), F.lit(f"uuid:{c}")) for c in checks]
     rules += [F.when(F.col(c).isNotNull() & ~jsontext.is_valid(F.col(c)), F.lit(f"json:{c}")) for c in json_cols]
     return F.array_compact(F.array(*rules))
 
 
+def company_reasons() -> Column:
+    """Why a company row can't be loaded; empty if it can."""
+    return _reasons(["research_uuid", "team_id", "sample_master_agent_uuid"], ["team_members"])
+
+
 def _split(df: DataFrame, reasons: Column) -> tuple[DataFrame, DataFrame]:
     tagged = df.withColumn("_reasons", reasons)
     rejected = (tagged.filter(F.size("_reasons") > 0)
@@ -79,8 +84,7 @@ def company_file_load(delivered: DataFrame, load_time: dt.datetime) -> tuple[Dat
     latest ingested_at, ties to the greatest member list text (NULL lowest)."""
     name = "company_info_raw"
     typed = with_defaults(delivered, name, load_time)
-    good, rejected = _split(typed, _reasons(name, ["research_uuid", "team_id", "sample_master_agent_uuid"],
-                                            ["team_members"]))
+    good, rejected = _split(typed, company_reasons())
     good = _lower_uuids(good, name)
     rest = [c for c in good.columns if c not in ("research_uuid", "ingested_at", "team_members")]
     latest = good.groupBy("research_uuid").agg(F.max(F.struct("ingested_at", "team_members", *rest)).alias("w"))
@@ -94,7 +98,7 @@ def agent_file_load(delivered: DataFrame, load_time: dt.datetime) -> tuple[DataF
     ``phones_list``; contacts are not renormalised."""
     name = "new_agents"
     typed = with_defaults(delivered, name, load_time)
-    good, rejected = _split(typed, _reasons(name, ["supabase_uuid", "team_id"], []))
+    good, rejected = _split(typed, _reasons(["supabase_uuid", "team_id"], []))
     good = _lower_uuids(good, name)
     rest = [c for c in good.columns if c not in ("supabase_uuid", "updated_at")]
     latest = good.groupBy("supabase_uuid").agg(F.max(F.struct("updated_at", *rest)).alias("w"))
