@@ -17,6 +17,10 @@ JSON_KINDS = ["object", "string", "number", "boolean", "null", "array"]
 
 _END = "end of text"
 
+# Strings, which are kept, and numbers outside them.
+_TOKENS = r'''("(?:[^"\\]++|\\.)*+")|(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?![\w.+-])'''
+_NUMBER = "\x01"  # begins a string that was a number; JSON strings can hold it only as an escape
+
 
 def parse(text) -> Column:
     """Variant of JSON text; NULL for SQL NULL and for text that is not valid JSON.
@@ -29,6 +33,18 @@ def parse(text) -> Column:
     return F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
 
 
+def keep_numbers(text) -> Column:
+    """JSON text in which numbers are marked strings, so that parsing keeps all of their digits."""
+    marked = F.regexp_replace(_col(text), _TOKENS, "$1\x02$2\x03")
+    return F.replace(F.replace(F.replace(marked, F.lit("\x02\x03"), F.lit("")), F.lit("\x02"), F.lit('"\\u0001')), F.lit("\x03"), F.lit('"'))
+
+
+def _unmarked(text: Column) -> Column:
+    """Marked numbers as they were, alone or inside compact JSON text."""
+    inside = F.regexp_replace(text, r'"\\u0001([^"]*+)"', "$1")
+    return F.when(text.startswith(_NUMBER), F.substr(text, F.lit(2))).when(text.contains("\\u0001"), inside).otherwise(text)
+
+
 def variant_array(value) -> Column:
     """The elements of a Variant JSON array; NULL when the value is not an array."""
     return F.try_variant_get(_col(value), "$", "array<variant>")
@@ -39,9 +55,10 @@ def field_text(element, key: str) -> Column:
 
     Strings come back unchanged, numbers and booleans as their JSON text, objects and
     arrays as compact JSON text. NULL when the key is missing, the value is JSON null or
-    the element is not an object. With repeated keys the last occurrence counts.
+    the element is not an object. With repeated keys the last occurrence counts. Numbers keep their
+    digits if the text went through ``keep_numbers``.
     """
-    return F.try_variant_get(_col(element), f"$.{key}", "string")
+    return _unmarked(F.try_variant_get(_col(element), f"$.{key}", "string"))
 
 
 def kind(value) -> Column:
@@ -49,6 +66,7 @@ def kind(value) -> Column:
     schema = F.schema_of_variant(_col(value))
     return (F.when(schema.startswith("OBJECT"), "object")
             .when(schema.startswith("ARRAY"), "array")
+            .when((schema == "STRING") & F.try_variant_get(_col(value), "$", "string").startswith(_NUMBER), "number")
             .when(schema == "STRING", "string")
             .when(schema == "BOOLEAN", "boolean")
             .when(schema == "VOID", "null")

@@ -119,3 +119,17 @@ def test_sql_functions(spark):
     assert row["m"] == [" a", "B", "a", "b"]
     assert abs(row["s"] - 0.8) < 1e-12 and row["z"] == 0.0 and row["n"] is None
     assert row["p"] == ["5550100001"]
+
+
+def test_numbers_keep_their_text(spark):
+    text = ('[{"phone": 12345678901234567890123456789012345678901234, "email": 1.50, "name": "a \\\\\\" 7, 8", "x": {"y": [5.5501e9, "2"]}},'
+            ' 007, -0.0]')
+    rows = spark.createDataFrame([(text.replace(" 007,", ""),), (text,), ('[1.]',), ('[-0.0, "x", true]',)], "t string")
+    array = jsontext.variant_array(jsontext.parse(jsontext.keep_numbers("t")))
+    good, zeros, dot, kinds = rows.select(array.alias("a")).select(
+        F.transform("a", jsontext.kind).alias("kinds"),
+        *(jsontext.field_text(F.get("a", F.lit(0)), key).alias(key) for key in ("phone", "email", "name", "x"))).collect()
+    assert good["phone"] == "12345678901234567890123456789012345678901234" and good["email"] == "1.50"
+    assert good["name"] == 'a \\" 7, 8' and good["x"] == '{"y":[5.5501e9,"2"]}'
+    assert zeros["kinds"] is None and dot["kinds"] is None  # no valid numbers
+    assert kinds["kinds"] == ["number", "string", "boolean"] and good["kinds"] == ["object", "number"]
