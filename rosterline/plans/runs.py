@@ -60,10 +60,10 @@ def report_violations(store: TableStore, table: str, rows: DataFrame) -> None:
     Such rules (a malformed team id, say) are broken by what was delivered. The rows are kept and
     the run carries on, so one bad row never holds up the others."""
     found = quality.constraint_violations({table: rows})
-    if store.version(VIOLATIONS):
-        store.append(VIOLATIONS, found)
-    else:
+    if not store.version(VIOLATIONS):
         store.write(VIOLATIONS, found)
+    elif not found.isEmpty():
+        store.append(VIOLATIONS, found)
 
 
 def only_valid_scores(golden: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ folder, or the table's initial source when nothing has been written yet.
 
 Inserts that leave existing rows alone (stage one) append instead: the new folder
 ``v<n>-on-<m>`` holds only the new rows and means "version m plus these rows". A full
-write starts a new chain; ``compact`` does so for a table that took many appends.
+write starts a new chain, as does an append to a table that already took ``MAX_APPENDS`` of them.
 
 A job writes the golden table, then the staging table, then the run log. Every write is
 a whole new state computed from the previous one, and the merge is idempotent apart
@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.sources.tables import read_table
 
+MAX_APPENDS = 32
+
 _VERSION = re.compile(r"^v(\d+)(?:-on-(\d+))?$")
 
 
@@ -100,6 +102,8 @@ class TableStore:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to ``name`` without rewriting it; returns the whole new state."""
+        if len(self.paths(name)) > MAX_APPENDS:
+            self.compact(name)
         target = f"{self.root}/{name}/v{self._next(name):06d}-on-{self.version(name):06d}"
         rows.write.mode("errorifexists").parquet(target)
         return self.read(name)
@@ -109,6 +113,5 @@ class TableStore:
         return read_table(self.spark, self.paths(name)[-1:], name)
 
     def compact(self, name: str) -> DataFrame:
-        """Rewrite ``name`` as one full snapshot. A job of its own, to run when many appends
-        have left many small folders."""
+        """Rewrite ``name`` as one full snapshot."""
         return self.write(name, self.read(name))

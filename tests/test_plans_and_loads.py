@@ -7,6 +7,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rosterline import jobs
@@ -14,6 +15,7 @@ from rosterline.functions import jsontext, keys
 from rosterline.operators import matching, merge, staging
 from rosterline.plans import runs
 from rosterline.sources import files
+from rosterline.sources import store as store_module
 from rosterline.sources.schemas import SCHEMAS
 from rosterline.sources.store import TableStore
 from rosterline.sources.tables import read_folder, table_path
@@ -112,6 +114,50 @@ def test_stream_restart_stages_each_fingerprint_once(spark, scratch):
     assert store.read(runs.STAGED).count() == staged.count()
 
 
+def test_a_stop_between_staging_and_draining_changes_nothing(spark, scratch):
+    folder = scenario.write_scenario(f"{scratch}/tables", odd=True)
+    raw = pq.read_table(table_path(folder, "company_info_raw"))
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for part in range(3):
+        third = -(-raw.num_rows // 3)
+        pq.write_table(raw.slice(part * third, third), f"{landing}/part-{part}.parquet")
+
+    def run(label, *hooks):
+        store = TableStore(spark, f"{scratch}/{label}", {n: table_path(folder, n) for n in SCHEMAS})
+        for hook in (*hooks, None):
+            before = store.version(runs.STAGED)
+            try:
+                incremental.run_to_end(spark, landing, store, f"{scratch}/{label}-checkpoint", on_staged=hook)
+            except StreamingQueryException as stopped:
+                assert hook and "made-up stop" in str(stopped)
+                pending = store.read(runs.STAGED).filter("NOT processed AND team_id IS NOT NULL").count()
+                assert store.version(runs.STAGED) > before and pending > 0
+        batches = sorted((r["batch_id"], r["step"]) for r in store.read(incremental.BATCHES).collect())
+        assert batches == [(i, step) for i in range(3) for step in ("drained", "staged")]
+        assert store.read(runs.STAGED).filter("NOT processed AND team_id IS NOT NULL").count() == 0
+        times = ["created_at", "last_updated"]
+        return sorted(map(repr, store.read(runs.GOLDEN).drop(*times).collect()))
+
+    def stop_at(number):
+        def stop(batch_id):
+            if batch_id == number:
+                raise InterruptedError("made-up stop")
+        return stop
+
+    assert run("stopped", stop_at(0), stop_at(1)) == run("whole")
+
+
+def test_many_appends_are_joined(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_APPENDS", 3)
+    store = TableStore(spark, f"{scratch}/store")
+    store.write("numbers", spark.range(1))
+    for i in range(1, 9):
+        store.append("numbers", spark.range(i, i + 1))
+        assert len(store.paths("numbers")) <= 4
+    assert sorted(r[0] for r in store.read("numbers").collect()) == list(range(9))
+
+
 def test_csv_delivery_keeps_empty_text_apart_from_null(spark, scratch):
     header = ",".join(SCHEMAS["company_info_raw"].fieldNames())
     r1, r2, r3 = scenario.R(1), scenario.R(2), scenario.R(3)
