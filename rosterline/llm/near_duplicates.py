@@ -41,7 +41,7 @@ from rosterline.operators.graph import connected_components
 TILE = 512          # rows of a tile
 COLUMNS = 2048      # columns multiplied at a time
 ROWS_PER_TASK = 4096
-GRAMS_PER_TASK = 1 << 21
+GRAMS_PER_TASK = 1 << 20
 FEWEST_BINS = 128   # long texts have more, one for two to four n-grams
 IN_TILES = [("tiles", "ascending"), ("node", "ascending")]  # the first row of a group comes first
 
@@ -249,6 +249,7 @@ def _link_tiles(percent: int):
     bounds = Bounds(percent)
 
     def link(rows: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         rows = rows.sort_by(IN_TILES).combine_chunks()
         tiles = rows["tiles"].to_numpy()
         node = rows["node"].to_numpy()

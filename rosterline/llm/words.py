@@ -29,17 +29,11 @@ CHUNK_BYTES = (1 << 19) - 4096
 
 
 @lru_cache(maxsize=4)
-def _powers(base: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse, modulo 2**64."""
-    up = np.full(length, base, np.uint64)
-    down = np.full(length, pow(base, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
-
-
-def powers(base: int, at_least: int) -> tuple[np.ndarray, np.ndarray]:
-    length = 1 << max(12, int(at_least).bit_length())
-    return _powers(base, length)
+def _powers(base: int, length: int) -> np.ndarray:
+    """The first powers of a base, modulo 2**64."""
+    powers = np.full(length, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -55,10 +49,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _windows(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Polynomial hash of values[start:end] for each pair of bounds."""
-    up, down = powers(base, len(values) + 1)
+    length = 1 << max(12, len(values).bit_length())
+    powers = _powers(base, length)
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    np.cumsum(values * powers[: len(values)], out=total[1:])
+    # Dividing by a power is multiplying by the one that is missing to the last, and by the inverse of that.
+    last = np.uint64(pow(base, 1 - length, 1 << 64))
+    return mix((total[ends] - total[starts]) * powers[length - 1 - starts] * last)
 
 
 @dataclass
@@ -100,6 +97,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Consecutive texts of about ``size`` bytes together, or one longer text: their rows,
     bytes and bounds. Keeps temporary arrays small whatever the size of a batch."""
+    pa.default_memory_pool().release_unused()  # what earlier batches took; a worker outlives many of them
     data, bounds = text_bytes(texts)
     row = 0
     while row < len(texts):
