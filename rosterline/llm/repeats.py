@@ -34,8 +34,8 @@ from rosterline.llm.words import SECOND_BASE, hash_words, lists, mix
 
 WINDOW = 20
 PACKET_BYTES = (1 << 21) - 4096
-# Text bytes whose windows one hash range holds: about four million windows.
-RANGE_BYTES = 24 << 20
+# Text bytes whose windows one hash range holds: somewhat over a million windows.
+RANGE_BYTES = 8 << 20
 
 # Windows of one range: ``at`` and ``hashes``. A packet's documents: ``ids``, ``tags``, ``sizes`` and, as ``at``, all known repeats.
 PACKET = "range int, packet long, at binary, hashes binary, ids array<long>, tags array<long>, sizes array<int>"
@@ -91,12 +91,14 @@ def _packets(window: int, n_ranges: int):
 
 def _shared_windows(rows: pa.Table) -> pa.Table:
     """Of the windows in one hash range, those that several packets have. Lists of documents pass through."""
+    pa.default_memory_pool().release_unused()
     windows = rows.filter(pc.is_valid(rows["hashes"]))
     keys = [np.frombuffer(data, np.uint64) for data in windows["hashes"].to_pylist()]
     docs = rows.filter(pc.is_null(rows["hashes"]))
     if not keys:
         return docs
     edges, hashes = np.cumsum([0, *map(len, keys)]), np.concatenate(keys)
+    del keys
     order = np.argsort(hashes)
     same = hashes[order[1:]] == hashes[order[:-1]]
     shared = np.zeros(len(hashes), bool)
