@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.llm.keys import id_key, join_groups, keyed, plain_id, settle
-from rosterline.llm.words import hash_words, lists, mix
+from rosterline.llm.words import hash_words, lists, mix, release_memory
 from rosterline.operators.graph import connected_components
 
 TILE = 512          # rows of a tile
@@ -249,7 +249,7 @@ def _link_tiles(percent: int):
     bounds = Bounds(percent)
 
     def link(rows: pa.Table) -> pa.Table:
-        pa.default_memory_pool().release_unused()
+        release_memory()
         rows = rows.sort_by(IN_TILES).combine_chunks()
         tiles = rows["tiles"].to_numpy()
         node = rows["node"].to_numpy()

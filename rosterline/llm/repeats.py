@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.llm.keys import id_key, keyed, settle
-from rosterline.llm.words import SECOND_BASE, hash_words, lists, mix
+from rosterline.llm.words import SECOND_BASE, hash_words, lists, mix, release_memory
 
 WINDOW = 20
 PACKET_BYTES = (1 << 21) - 4096
@@ -91,7 +91,7 @@ def _packets(window: int, n_ranges: int):
 
 def _shared_windows(rows: pa.Table) -> pa.Table:
     """Of the windows in one hash range, those that several packets have. Lists of documents pass through."""
-    pa.default_memory_pool().release_unused()
+    release_memory()
     windows = rows.filter(pc.is_valid(rows["hashes"]))
     keys = [np.frombuffer(data, np.uint64) for data in windows["hashes"].to_pylist()]
     docs = rows.filter(pc.is_null(rows["hashes"]))

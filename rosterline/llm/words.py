@@ -9,6 +9,7 @@ sequences share a hash with a chance of about one in 2**60.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -52,7 +53,8 @@ def _windows(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int
     length = 1 << max(12, len(values).bit_length())
     powers = _powers(base, length)
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers[: len(values)], out=total[1:])
+    np.multiply(values, powers[: len(values)], out=total[1:])
+    np.cumsum(total, out=total)
     # Dividing by a power is multiplying by the one that is missing to the last, and by the inverse of that.
     last = np.uint64(pow(base, 1 - length, 1 << 64))
     return mix((total[ends] - total[starts]) * powers[length - 1 - starts] * last)
@@ -86,6 +88,13 @@ class Words:
         return _windows(self.hashes, at, at + n, base), at
 
 
+def release_memory() -> None:
+    """Give what earlier batches took back to the system. A Python worker outlives many of them, and idle ones stay."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # where the C library has it
+        trim(0)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column and the bounds of each text; null is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -97,13 +106,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Consecutive texts of about ``size`` bytes together, or one longer text: their rows,
     bytes and bounds. Keeps temporary arrays small whatever the size of a batch."""
-    pa.default_memory_pool().release_unused()  # what earlier batches took; a worker outlives many of them
     data, bounds = text_bytes(texts)
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
         yield slice(row, end), data[bounds[row]: bounds[end]], bounds[row: end + 1] - bounds[row]
         row = end
+    release_memory()
 
 
 def _edges(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
