@@ -5,8 +5,17 @@ pair almost everything with everything. Instead, each set's trigrams are put in
 global order, rarest first, and two sets are paired only when they share one of their
 first ``n - ceil(t * n) + 1`` trigrams. Any pair reaching similarity ``t`` shares such a
 trigram, so no true pair is lost (Chaudhuri, Ganti and Kaushik, ICDE 2006; Vernica,
-Carey and Li, SIGMOD 2010). Candidates are then verified on their full sets, in
-integers.
+Carey and Li, SIGMOD 2010).
+
+The join condition then drops most of these pairs before they are shuffled, by two upper
+bounds on what two sets can share. Both lose no true pair:
+
+* after a shared trigram, no more can follow than the shorter remainder of the two ordered
+  sets (Xiao et al., PPJoin, WWW 2008). The pair's first shared trigram always passes;
+* each set has a 64-bit signature with one bit set per trigram. Every bit that differs
+  stands for at least one trigram that only one set has.
+
+Candidates are then verified on their full sets, in integers.
 
 Candidate pairs are shuffled as pairs of 64-bit hashes of the set ids, which keeps the
 de-duplication narrow. The hash only routes and groups: verification joins back to the
@@ -16,19 +25,51 @@ neither drop nor double a pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.functions import trigram
 
 
-def _prefixes(sets: DataFrame, on: list[str], freq: DataFrame, threshold) -> DataFrame:
-    exploded = sets.select(*on, "sid", "h", F.size("tg").alias("n"), F.explode("tg").alias("g"))
+_SIGNATURE = "aggregate(tg, 0L, (bits, g) -> bits | shiftleft(1L, CAST(pmod(xxhash64(g), 64) AS INT)))"
+
+
+def _prefixes(sets: DataFrame, on: list[str], freq: DataFrame, threshold, side: str) -> DataFrame:
+    """Each set's rarest trigrams ``g``, with the set's hash and, as a struct, its size, its
+    signature and the trigram's place in the order."""
+    exploded = sets.select(*on, "sid", "h", F.size("tg").alias("n"), F.expr(_SIGNATURE).alias("bits"),
+                           F.explode("tg").alias("g"))
     rank = F.row_number().over(Window.partitionBy(*on, "sid").orderBy("df", "g"))
     return (exploded.join(freq, "g")
             .withColumn("rk", rank)
             .filter(F.col("rk") <= trigram.prefix_length(F.col("n"), threshold))
-            .select(*on, "h", "g"))
+            .select(*on, "g", F.col("h").alias(f"{side}h"), F.struct("n", "bits", "rk").alias(side)))
+
+
+def _can_reach(threshold) -> Column:
+    """Whether sets ``l`` and ``r``, met at a shared trigram, can still reach the threshold:
+    shared / (sizes - shared) >= num / den, with an upper bound in place of shared."""
+    num, den = threshold
+    sizes = F.col("l.n") + F.col("r.n")
+    needed = sizes * num
+    by_place = F.least(F.col("l.n") - F.col("l.rk"), F.col("r.n") - F.col("r.rk")) + 1
+    by_bits = sizes - F.bit_count(F.col("l.bits").bitwiseXOR(F.col("r.bits")))
+    return (by_place * (num + den) >= needed) & (by_bits * (num + den) >= needed * 2)
+
+
+def candidate_pairs(lsets: DataFrame, rsets: DataFrame | None, on: list[str], threshold) -> DataFrame:
+    """Distinct pairs of set hashes ``lh``, ``rh`` that may reach the threshold; with
+    ``rsets=None`` pairs within ``lsets``, each once."""
+    sides = lsets.select(F.explode("tg").alias("g"))
+    if rsets is not None:
+        sides = sides.unionAll(rsets.select(F.explode("tg").alias("g")))
+    freq = sides.groupBy("g").agg(F.count(F.lit(1)).alias("df"))
+    left = _prefixes(lsets, on, freq, threshold, "l")
+    right = _prefixes(lsets if rsets is None else rsets, on, freq, threshold, "r")
+    met = left.join(right, on + ["g"]).filter(_can_reach(threshold))
+    if rsets is None:
+        met = met.filter(F.col("lh") <= F.col("rh"))
+    return met.select(*on, "lh", "rh").distinct()
 
 
 def similarity_join(left: DataFrame, right: DataFrame | None, on: list[str], threshold,
@@ -49,19 +90,7 @@ def similarity_join(left: DataFrame, right: DataFrame | None, on: list[str], thr
     lsets = prepare(left, left_id)
     rsets = lsets if self_join else prepare(right, right_id)
 
-    sides = lsets.select(F.explode("tg").alias("g"))
-    if not self_join:
-        sides = sides.unionAll(rsets.select(F.explode("tg").alias("g")))
-    freq = sides.groupBy("g").agg(F.count(F.lit(1)).alias("df"))
-
-    lp = _prefixes(lsets, on, freq, threshold).withColumnRenamed("h", "lh")
-    rp = (lp.withColumnRenamed("lh", "rh") if self_join
-          else _prefixes(rsets, on, freq, threshold).withColumnRenamed("h", "rh"))
-    candidates = lp.join(rp, on + ["g"]).select(*on, "lh", "rh")
-    if self_join:
-        candidates = candidates.filter(F.col("lh") <= F.col("rh"))
-    candidates = candidates.distinct()
-
+    candidates = candidate_pairs(lsets, None if self_join else rsets, on, threshold)
     left_side = lsets.select(*on, F.col("h").alias("lh"), F.col("sid").alias("lid"), F.col("tg").alias("ltg"))
     right_side = rsets.select(*on, F.col("h").alias("rh"), F.col("sid").alias("rid"), F.col("tg").alias("rtg"))
     verified = (candidates.join(left_side, on + ["lh"]).join(right_side, on + ["rh"])

@@ -153,6 +153,25 @@ def test_similarity_join_equals_brute_force(spark, threshold):
     assert self_pairs == {(a, b) for a, b in want if a < b}
 
 
+def test_few_pairs_are_compared_in_full(spark):
+    """Sets of up to 150 trigrams (more than a signature has bits), mostly of frequent ones."""
+    from rosterline.operators.similarity import candidate_pairs, similarity_join
+    rng = random.Random(5)
+    sets = []
+    for i in range(150):
+        near = set(rng.choice(sets)) if i % 3 == 2 else set(rng.sample(range(200), rng.choice([3, 12, 20, 150])))
+        sets.append(sorted(near ^ set(rng.sample(range(200), i % 3 // 2))) or [0])
+    df = spark.createDataFrame([(i, [str(g) for g in s]) for i, s in enumerate(sets)], "id long, tg array<string>")
+    want = {(a, b) for b in range(len(sets)) for a in range(b)
+            if 5 * len(set(sets[a]) & set(sets[b])) >= 4 * len(set(sets[a]) | set(sets[b]))}
+    found = {(r["lid"], r["rid"]) for r in similarity_join(df, None, [], (4, 5), "id").collect()}
+    assert found == want and len(want) > 20
+    short = df.filter(F.size("tg") < 64).select(F.col("id").alias("sid"), "tg", F.xxhash64("id").alias("h"))
+    alike = sum(len(sets[a]) < 64 and len(sets[b]) < 64 for a, b in want)
+    compared = candidate_pairs(short, None, [], (4, 5)).filter("lh < rh").count()
+    assert alike <= compared < 2 * alike
+
+
 def test_weight_ranking_covers_every_scored_pair(spark, scratch):
     from tests import scenario
     from rosterline import jobs
