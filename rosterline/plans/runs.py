@@ -1,7 +1,7 @@
 """Merge runs, the run log, and the end-to-end job.
 
-Each run writes, in order, the golden table, the staging table and the run log, each as
-a new snapshot (see ``sources.store``). The run's candidate records are written once to
+Each run writes, in order, the golden table, the staging table and the run log (see
+``sources.store``). Of the golden table it writes only the slices that hold its keys. The run's candidate records are written once to
 the run's own folder and read back, so matching is computed once although the upsert,
 the processed flags and the count all read it.
 """
@@ -113,7 +113,8 @@ def _logged(spark: SparkSession, store: TableStore, body, started: dt.datetime |
 
 def _upsert_checked(store: TableStore, batch: DataFrame, run_ts: dt.datetime) -> DataFrame:
     try:
-        golden = store.write(GOLDEN, only_valid_scores(merge.upsert_golden(store.read(GOLDEN), batch, run_ts)))
+        golden = store.upsert(GOLDEN, batch, merge.GOLDEN_KEY, lambda rows, new: only_valid_scores(
+            merge.upsert_golden(rows, new, run_ts)))
     except Exception as failed:
         if "score_range: " in str(failed):
             raise ValueError(f"{GOLDEN}: {failed}") from failed

@@ -10,6 +10,10 @@ Inserts that leave existing rows alone (stage one) append instead: the new folde
 ``v<n>-on-<m>`` holds only the new rows and means "version m plus these rows". A full
 write starts a new chain, as does an append to a table that already took ``MAX_APPENDS`` of them.
 
+Upserts rewrite only a part of a table. The first one writes ``v<n>-in-<count>``, which deals all
+rows by the hash of their key into folders ``slice=<number>``. Later ones write ``v<n>-over-<m>``,
+which holds the slices that the batch touches and means "version m with these slices replaced".
+
 A job writes the golden table, then the staging table, then the run log. Every write is
 a whole new state computed from the previous one, and the merge is idempotent apart
 from timestamps, so rerunning a stopped job reaches the state of a clean run.
@@ -19,13 +23,24 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterline.sources.tables import read_table
 
 MAX_APPENDS = 32
 
-_VERSION = re.compile(r"^v(\d+)(?:-on-(\d+))?$")
+# A table is dealt into slices of about this size, so that their number grows with it.
+SLICE_BYTES = 1 << 30
+LEAST_SLICES = 8
+
+_VERSION = re.compile(r"^v(\d+)(?:-(on|over|in)-(\d+))?$")
+
+
+def _slice(keys: list[str], count: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
 
 
 class TableStore:
@@ -37,10 +52,11 @@ class TableStore:
         self.sources = dict(sources or {})
         jvm = spark.sparkContext._jvm
         self._path_cls = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path_cls(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs = self._fs_of(self.root)
 
-    def _versions(self, name: str) -> dict[int, tuple[bool, int | None, str]]:
-        """Every numbered folder of ``name``: finished?, the version it extends, its name."""
+    def _versions(self, name: str) -> dict[int, tuple[bool, str | None, int | None, str]]:
+        """Every numbered folder of ``name``: finished?, its kind (None: a plain snapshot), the
+        number after the kind, its name."""
         folder = self._path_cls(f"{self.root}/{name}")
         if not self._fs.exists(folder):
             return {}
@@ -49,31 +65,47 @@ class TableStore:
             match = _VERSION.match(status.getPath().getName())
             if status.isDirectory() and match:
                 done = self._fs.exists(self._path_cls(status.getPath(), "_SUCCESS"))
-                base = int(match.group(2)) if match.group(2) is not None else None
-                found[int(match.group(1))] = (done, base, status.getPath().getName())
+                number = int(match.group(3)) if match.group(3) is not None else None
+                found[int(match.group(1))] = (done, match.group(2), number, status.getPath().getName())
         return found
 
     def version(self, name: str) -> int:
         """Number of the newest finished snapshot of ``name``; 0 when there is none."""
-        finished = [n for n, (done, _, _) in self._versions(name).items() if done]
+        finished = [n for n, (done, *_) in self._versions(name).items() if done]
         return max(finished) if finished else 0
 
-    def paths(self, name: str) -> list[str]:
-        """Folders that together hold the current state of ``name``, oldest first: a
-        full snapshot (or the initial source) and the appends made on top of it."""
+    def _chain(self, name: str) -> list[tuple[str | None, int | None, str]]:
+        """Kind, number and path of the folders that the current state builds on, newest first."""
         versions = self._versions(name)
         current = self.version(name)
         chain = []
         while current:
-            _, base, folder = versions[current]
-            chain.append(f"{self.root}/{name}/{folder}")
-            if base is None:
-                return chain[::-1]
-            current = base
+            _, kind, number, folder = versions[current]
+            chain.append((kind, number, f"{self.root}/{name}/{folder}"))
+            if kind not in ("on", "over"):
+                return chain
+            current = number
         if name not in self.sources:
             raise KeyError(f"table {name!r} has neither a snapshot nor a source")
-        chain.append(self.sources[name])
-        return chain[::-1]
+        return [*chain, (None, None, self.sources[name])]
+
+    def _slices(self, chain) -> dict[int, str]:
+        """The newest folder of each slice."""
+        found = {}
+        for kind, _, folder in chain:
+            if kind in ("in", "over"):
+                for status in self._fs.listStatus(self._path_cls(folder)):
+                    label, _, number = status.getPath().getName().partition("=")
+                    if label == "slice":
+                        found.setdefault(int(number), f"{folder}/slice={number}")
+        return found
+
+    def paths(self, name: str) -> list[str]:
+        """Folders that together hold the current state of ``name``: a full snapshot (or the
+        initial source) or its slices, then the appends made on top, oldest first."""
+        chain = self._chain(name)
+        whole = [folder for kind, _, folder in reversed(chain) if kind not in ("in", "over")]
+        return [*self._slices(chain).values(), *whole]
 
     def path(self, name: str) -> str:
         """Path of the current state of ``name`` when it is one folder."""
@@ -102,14 +134,47 @@ class TableStore:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to ``name`` without rewriting it; returns the whole new state."""
-        if len(self.paths(name)) > MAX_APPENDS:
+        if len(self._chain(name)) > MAX_APPENDS:
             self.compact(name)
         target = f"{self.root}/{name}/v{self._next(name):06d}-on-{self.version(name):06d}"
         rows.write.mode("errorifexists").parquet(target)
         return self.read(name)
 
+    def upsert(self, name: str, batch: DataFrame, keys: list[str],
+               change: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Bring ``batch`` into ``name`` and return the whole new state.
+
+        ``change(rows, batch)`` gets every row whose ``keys`` may be in the batch and returns
+        what replaces them: the same rows, altered or not, and new ones with keys of the
+        batch. Only slices with such keys are read and written. After other writes or
+        ``MAX_APPENDS`` upserts the whole table is dealt into slices again, as many as its
+        size then asks for. An empty batch writes nothing.
+        """
+        if batch.isEmpty():
+            return self.read(name)
+        chain = self._chain(name)
+        kind, count, _ = chain[-1]
+        target = f"{self.root}/{name}/v{self._next(name):06d}"
+        if kind == "in" and len(chain) <= MAX_APPENDS and all(k != "on" for k, _, _ in chain):
+            held = self._slices(chain)
+            touched = [r[0] for r in batch.select(_slice(keys, count)).distinct().collect()]
+            paths = [held[s] for s in touched if s in held]
+            rows = read_table(self.spark, paths, name) if paths else self.read(name).limit(0)
+            target += f"-over-{self.version(name):06d}"
+        else:
+            rows = self.read(name)
+            size = sum(self._fs_of(p).getContentSummary(self._path_cls(p)).getLength() for p in self.paths(name))
+            count = max(LEAST_SLICES, -(-size // SLICE_BYTES))
+            target += f"-in-{count}"
+        changed = change(rows, batch).withColumn("slice", _slice(keys, count)).hint("rebalance", "slice")
+        changed.write.mode("errorifexists").partitionBy("slice").parquet(target)
+        return self.read(name)
+
+    def _fs_of(self, path: str):
+        return self._path_cls(path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def newest(self, name: str) -> DataFrame:
-        """The rows that the last write or append of ``name`` brought."""
+        """The rows that the last plain write or append of ``name`` brought."""
         return read_table(self.spark, self.paths(name)[-1:], name)
 
     def compact(self, name: str) -> DataFrame:

@@ -158,6 +158,53 @@ def test_many_appends_are_joined(spark, scratch, monkeypatch):
     assert sorted(r[0] for r in store.read("numbers").collect()) == list(range(9))
 
 
+def test_an_upsert_writes_only_the_slices_it_touches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_APPENDS", 3)
+    store = TableStore(spark, f"{scratch}/store")
+    store.write("scores", spark.range(200).select(F.when(F.col("id") > 0, F.col("id")).alias("id"), F.lit(0).alias("score")))
+    expected = {i or None: 0 for i in range(200)}
+
+    def change(rows, batch):
+        new = batch.withColumnRenamed("score", "new")
+        return rows.join(new, "id", "full").select("id", F.coalesce("new", "score").alias("score"))
+
+    def upsert(**scores):
+        batch = spark.createDataFrame([(int(k[1:]), v) for k, v in scores.items()], "id long, score int")
+        before = set(store.paths("scores"))
+        after = store.upsert("scores", batch, ["id"], change)
+        expected.update((int(k[1:]), v) for k, v in scores.items())
+        assert sorted(map(tuple, after.collect()), key=str) == sorted(expected.items(), key=str)
+        return len(before & set(store.paths("scores")))
+
+    assert upsert(k5=1) == 0
+    assert upsert(k5=2) == 7
+    assert upsert(k900=3) == 7
+    assert upsert() == 8
+    assert upsert(k5=4, k6=5) >= 6
+    assert upsert(k7=6) == 0, "dealt again after some upserts"
+    store.append("scores", spark.createDataFrame([(1000, 1)], "id long, score int"))
+    expected[1000] = 1
+    assert upsert(k1000=2) == 0, "appended rows are dealt too"
+    assert store.compact("scores").count() == len(expected) == store.newest("scores").count()
+
+
+def test_one_member_leaves_most_golden_files_alone(spark, scratch):
+    folder = scenario.write_scenario(f"{scratch}/tables")
+    store = TableStore(spark, f"{scratch}/store", {n: table_path(folder, n) for n in SCHEMAS})
+    runs.full_run(spark, store, scenario.RUN1)
+    before = store.read(runs.GOLDEN).collect()
+    files_before = set(store.paths(runs.GOLDEN))
+    late = store.read(runs.STAGED).limit(1).withColumns(
+        {"id": F.lit("late"), "record_hash": F.lit("late"), "member_name": F.lit("Made Up Latecomer"), "processed": F.lit(False),
+         "team_id": F.lit(scenario.TEAM(1)), "email_normalized": F.array().cast("array<string>"),
+         "phone_normalized": F.array().cast("array<string>")})
+    store.write(runs.STAGED, late)
+    after = runs.merge_batch(spark, store, scenario.RUN1).golden
+    assert len(files_before - set(store.paths(runs.GOLDEN))) <= 1
+    added = [r for r in after.collect() if r not in before]
+    assert [r["full_name"] for r in added] == ["Made Up Latecomer"] and after.count() == len(before) + 1
+
+
 def test_csv_delivery_keeps_empty_text_apart_from_null(spark, scratch):
     header = ",".join(SCHEMAS["company_info_raw"].fieldNames())
     r1, r2, r3 = scenario.R(1), scenario.R(2), scenario.R(3)
