@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.functions import keys, text
@@ -80,6 +80,13 @@ def final_dedup(combined: DataFrame) -> DataFrame:
     return out.select(*[F.col(f"w.{c}").alias(c) if c not in GOLDEN_KEY else F.col(c) for c in combined.columns])
 
 
+def with_run_number(combined: DataFrame) -> DataFrame:
+    """Add the merge run that settles each record when runs are repeated: its place among
+    the records of its key, in the order in which ``final_dedup`` picks them."""
+    place = Window.partitionBy(*GOLDEN_KEY).orderBy(F.desc("confidence_score"), *RUN_ORDER)
+    return combined.withColumn("run_number", F.row_number().over(place))
+
+
 def drain_records(combined: DataFrame) -> DataFrame:
     """One record per key folding all of its members: the highest score, the designation
     of the top record, and the distinct union of all contacts.

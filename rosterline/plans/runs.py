@@ -123,6 +123,14 @@ def _upsert_checked(store: TableStore, batch: DataFrame, run_ts: dt.datetime) ->
     return golden
 
 
+def _settle(store: TableStore, winners: DataFrame, run_id: int, run_ts: dt.datetime):
+    """Write a run's winners into the golden table and mark their members processed."""
+    winners = store.write(f"_runs/winners-{run_id}", winners)
+    golden = _upsert_checked(store, winners, run_ts)
+    staged = store.write(STAGED, merge.mark_processed(store.read(STAGED), winners))
+    return golden, staged, winners.count()
+
+
 def merge_batch(spark: SparkSession, store: TableStore, run_ts: dt.datetime | None = None,
                 lineage: bool = False, started: dt.datetime | None = None) -> RunResult:
     """One merge run: upsert one record per exact name and team, mark the winners
@@ -136,10 +144,7 @@ def merge_batch(spark: SparkSession, store: TableStore, run_ts: dt.datetime | No
         winners = merge.final_dedup(combined)
         if lineage:
             winners = with_lineage(winners, combined.join(winners.select("member_id"), "member_id", "left_semi"))
-        winners = store.write(f"_runs/winners-{run_id}", winners)
-        golden = _upsert_checked(store, winners, run_ts)
-        staged = store.write(STAGED, merge.mark_processed(store.read(STAGED), winners))
-        return golden, staged, winners.count()
+        return _settle(store, winners, run_id, run_ts)
 
     return _logged(spark, store, body, started)
 
@@ -169,14 +174,22 @@ def merge_until_settled(spark: SparkSession, store: TableStore, run_ts: dt.datet
 
     Each run settles one member per golden key, so this takes one run more than the
     largest number of pending members on one key; ``merge_drain`` reaches the same
-    golden table in one pass.
+    golden table in one pass. The first run matches all members and notes in which run
+    each is settled; the master list must not change until the last one.
     """
-    counts = []
-    while True:
-        total = merge_batch(spark, store, run_ts).total_processed
-        counts.append(total)
-        if total == 0:
-            return counts
+    run_ts = run_ts or now()
+    counts, series = [], None
+
+    def body(run_id):
+        nonlocal series
+        if series is None:
+            series = store.write(f"_runs/series-{run_id}",
+                                 merge.with_run_number(candidate_records(spark, store, f"series-{run_id}-records")))
+        return _settle(store, series.filter(F.col("run_number") == len(counts) + 1), run_id, run_ts)
+
+    while not counts or counts[-1]:
+        counts.append(_logged(spark, store, body).total_processed)
+    return counts
 
 
 def stage(spark: SparkSession, store: TableStore, run_ts: dt.datetime | None = None) -> DataFrame:

@@ -118,6 +118,18 @@ def test_three_runs_and_drain(spark, staged_store, scratch):
     assert [r["processed"] for r in no_team] == [False]
 
 
+def test_run_series_leaves_what_single_runs_leave(spark, staged_store, scratch):
+    folder = scenario.write_scenario(f"{scratch}/single")
+    single = store_for(spark, folder, f"{scratch}/single/store")
+    runs.stage(spark, single, scenario.T0)
+    totals = [runs.merge_batch(spark, single, scenario.RUN1).total_processed for _ in range(3)]
+    assert runs.merge_until_settled(spark, staged_store, scenario.RUN1) == totals == [9, 1, 0]
+    for table, columns in ((runs.GOLDEN, "*"), (runs.STAGED, ["record_hash", "processed"]),
+                           (runs.LOGS, ["id", "status", "total_processed"])):
+        left, right = ([repr(r) for r in s.read(table).select(columns).collect()] for s in (staged_store, single))
+        assert sorted(left) == sorted(right)
+
+
 def test_run_series_counts_equal_key_depths(spark, staged_store):
     combined_keys = {}
     pending = matching.pending_members(staged_store.read(runs.STAGED))
