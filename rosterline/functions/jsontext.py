@@ -50,6 +50,18 @@ def variant_array(value) -> Column:
     return F.try_variant_get(_col(value), "$", "array<variant>")
 
 
+def array_items(text) -> Column:
+    """The JSON text of each item of a JSON array, with numbers, order and repeated keys as they were."""
+    marked = keep_numbers(text)
+    values = variant_array(parse(marked))
+
+    def item(as_text, i):
+        value = F.get(values, i)
+        quoted = (F.schema_of_variant(value) == "STRING") & ~as_text.startswith(_NUMBER)
+        return F.coalesce(F.when(quoted, F.to_json(value)).otherwise(_unmarked(as_text)), F.lit("null"))
+    return F.transform(F.from_json(marked, "array<string>"), item)
+
+
 def field_text(element, key: str) -> Column:
     """Text of ``key`` in a JSON object element.
 

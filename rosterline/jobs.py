@@ -463,3 +463,28 @@ def roster_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_hosts(spark: SparkSession, folder: str) -> DataFrame:
     return companies.site_hosts(_t(spark, folder, "company_info_raw"))
+
+
+def fill_missing_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Give staged members without a team that of their company; returns the staging table written."""
+    store = open_store(spark, folder, "fill-teams")
+    return store.write(runs.STAGED, staging.fill_missing_teams(*[store.read(n) for n in (runs.STAGED, runs.RAW, runs.AGENTS)]))
+
+
+def agent_last_listed(spark: SparkSession, folder: str) -> DataFrame:
+    return agent_reports.last_listed(_t(spark, folder, "company_info_raw"), _agents(spark, folder))
+
+
+def _everyone(spark, folder):
+    return matching.named_team_members(_t(spark, folder, "unified_company_member"))
+
+
+def master_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the contacts of surely matched members to the master list; returns the lists written."""
+    members, agents = _everyone(spark, folder), _agents(spark, folder)
+    store = open_store(spark, folder, "enrich")
+    return store.write("enriched_agents", agent_reports.enrich(agents, members, matching.best_match(members, agents)))
+
+
+def match_cutoff_report(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.match_cutoff_report(_everyone(spark, folder), _agents(spark, folder))

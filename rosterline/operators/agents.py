@@ -3,11 +3,12 @@ agent pairs that likely describe one person."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.functions import text, trigram
-from rosterline.operators.matching import _MATCH_CTE
+from rosterline.operators import staging
+from rosterline.operators.matching import _MATCH_CTE, REVIEW_CUTOFF
 from rosterline.operators.graph import connected_components
 from rosterline.operators.similarity import similarity_join
 
@@ -61,6 +62,52 @@ def consolidate(agents: DataFrame, people: DataFrame) -> DataFrame:
     return merged.select("a.*", text.clean_items("emails").alias("emails"), text.clean_items("phones").alias("phones"), "agents")
 
 
+def last_listed(raw: DataFrame, agents: DataFrame) -> DataFrame:
+    """When each agent was last listed on a page of its own team, and on one of another team.
+
+    A page lists an agent if one of its people shares an email or a phone with the agent. Pages are first
+    reduced to the latest time for each contact and team. Of the other teams only a contact's two latest
+    can matter, since an agent is in one of them at most. So a contact that many pages and many agents
+    share costs two rows for each agent.
+    """
+    people = staging.member_fields(staging.flatten_members(raw.filter(F.col("team_id").isNotNull())))
+    contacts = F.array(F.struct(F.lit("email").alias("kind"), text.normalize_emails("email_text").alias("items")),
+                       F.struct(F.lit("phone").alias("kind"), text.normalize_phones("phone_text").alias("items")))
+    seen = (people.select(F.col("team_id").alias("team"), "ingested_at", F.explode(contacts).alias("c"))
+            .select("team", "ingested_at", "c.kind", F.explode("c.items").alias("item"))
+            .groupBy("kind", "item", "team").agg(F.max("ingested_at").alias("at")))
+    latest = Window.partitionBy("kind", "item").orderBy(F.desc("at"), "team")
+    others = seen.withColumn("place", F.row_number().over(latest)).filter("place <= 2").drop("place")
+    held = _contact_items(agents)
+    times = (held.join(seen.withColumnRenamed("team", "team_id"), ["kind", "item", "team_id"])
+             .select("supabase_uuid", "team_id", F.col("at").alias("own"), F.lit(None).cast("timestamp").alias("other"), F.lit(None).cast("string").alias("team"))
+             .unionByName(held.join(others, ["kind", "item"]).filter("team != team_id")
+                          .select("supabase_uuid", "team_id", F.lit(None).cast("timestamp").alias("own"), F.col("at").alias("other"), "team")))
+    newest = F.min(F.when(F.col("team").isNotNull(), F.struct((-F.unix_micros("other")).alias("age"), "other", "team")))
+    found = times.groupBy("supabase_uuid", "team_id").agg(F.max("own").alias("own_team_seen"), newest.alias("newest"))
+    own, other = F.col("own_team_seen"), F.col("newest.other")
+    status = (F.when(own.isNull() & other.isNull(), "unlisted")
+              .when(other.isNotNull() & (own.isNull() | (own < other)), "moved").otherwise("listed"))
+    return (agents.select("supabase_uuid", "team_id").join(found, ["supabase_uuid", "team_id"], "left")
+            .select("supabase_uuid", "team_id", "own_team_seen", other.alias("other_team_seen"),
+                    F.col("newest.team").alias("other_team_id"), status.alias("status")))
+
+
+def enrich(agents: DataFrame, members: DataFrame, best: DataFrame) -> DataFrame:
+    """The master list with the contacts that members bring whose best match is sure, not up for review."""
+    agent = ["supabase_uuid", "team_id"]
+    sure = best.filter(F.col("score") > REVIEW_CUTOFF).select("member_id", *agent)
+    out = agents.join(sure.groupBy(*agent).agg(F.count(F.lit(1)).alias("members")), agent, "left")
+    brought = members.select("member_id", "email_normalized", "phone_normalized").join(sure, "member_id")
+    for column, source in (("emails", "email_normalized"), ("phones", "phone_normalized")):
+        items = brought.select(*agent, F.explode(source).alias("item")).groupBy(*agent).agg(F.collect_set("item").alias(f"found_{column}"))
+        out = out.join(items, agent, "left")
+    return out.select(
+        *agent, "full_name", F.coalesce("members", F.lit(0)).cast("long").alias("members"),
+        *[F.array_except(text.clean_items(f"found_{c}"), text.clean_items(c)).alias(f"new_{c}") for c in ("emails", "phones")],
+        *[text.array_merge_unique(c, f"found_{c}").alias(c) for c in ("emails", "phones")])
+
+
 REASONS = {"email": 1, "phone": 2, "name": 3, "fuzzy": 4}
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.functions import jsontext, trigram
+from rosterline.functions import jsontext, text, trigram
 from rosterline.operators.similarity import similarity_join
 
 SCORE_EMAIL, SCORE_PHONE, SCORE_NAME, SCORE_FUZZY, SCORE_NONE = 100, 90, 80, 60, 0
@@ -37,6 +37,11 @@ def pending_members(staged: DataFrame) -> DataFrame:
                     "research_uuid", "source_position"))
 
 
+def named_team_members(staged: DataFrame) -> DataFrame:
+    """All staged members with a team and a name, whether settled or not, in the form of ``pending_members``."""
+    return pending_members(staged.withColumn("processed", F.lit(False)))
+
+
 def decode_agent_contacts(agents: DataFrame) -> DataFrame:
     """The master list's JSON email and phone lists as text arrays."""
     return agents.select("supabase_uuid", jsontext.string_array(F.col("email_clean")).alias("emails"),
@@ -186,6 +191,45 @@ def best_match(pending: DataFrame, agents: DataFrame) -> DataFrame:
     return higher.unionByName(fuzzy)
 
 
+def match_cutoff_report(members: DataFrame, agents: DataFrame) -> DataFrame:
+    """How often contacts confirm a similar name, for each tenth of similarity from a half up.
+
+    Pairs are counted, not listed: names are compared once for each distinct trigram set of a team, and
+    people with the same set and contacts are one row with a number. Only pairs that do share a contact
+    are joined, and shared contacts are looked up within similar names, so that an office address
+    doesn't pair everyone who holds it.
+    """
+    def people(rows, name, emails, phones):
+        sets = rows.select("team_id", trigram.trigrams(F.col(name)).alias("tg"), text.clean_items(emails).alias("email"),
+                           text.clean_items(phones).alias("phone")).filter(F.size("tg") > 0)
+        return (sets.withColumn("sid", _set_id()).groupBy("team_id", "sid", "tg", "email", "phone")
+                .agg(F.count(F.lit(1)).alias("n")))
+
+    def reachable(rows, side):
+        flags = [(F.size(c) > 0).alias(f"{side}_{c}") for c in ("email", "phone")]
+        return rows.groupBy("team_id", F.col("sid").alias(f"{side}id"), *flags).agg(F.sum("n").alias(f"{side}_n"))
+
+    def items(rows, side):
+        both = F.concat(F.transform("email", lambda x: F.struct(F.lit("email").alias("kind"), x.alias("item"))),
+                        F.transform("phone", lambda x: F.struct(F.lit("phone").alias("kind"), x.alias("item"))))
+        person = F.struct("email", "phone").alias(f"{side}_person")
+        return rows.select("team_id", F.col("sid").alias(f"{side}id"), person, F.col("n").alias(f"{side}_n"), F.explode(both).alias("held"))
+
+    left = people(members, "member_name", "email_normalized", "phone_normalized")
+    right = people(agents, "full_name", "emails", "phones")
+    alike = (similarity_join(*[side.select("team_id", "sid", "tg").distinct() for side in (left, right)], ["team_id"], (1, 2), "sid", "sid")
+             .select("team_id", "lid", "rid", F.expr("10 * shared div union").cast("int").alias("level")))
+    number = F.col("l_n") * F.col("r_n")
+    comparable = (F.col("l_email") & F.col("r_email")) | (F.col("l_phone") & F.col("r_phone"))
+    counted = (alike.join(reachable(left, "l"), ["team_id", "lid"]).join(reachable(right, "r"), ["team_id", "rid"])
+               .select("level", number.alias("pairs"), F.when(comparable, number).otherwise(0).alias("comparable"), F.lit(0).alias("confirmed")))
+    sharing = (alike.join(items(left, "l"), ["team_id", "lid"]).join(items(right, "r"), ["team_id", "rid", "held"])
+               .select("team_id", "level", "lid", "rid", "l_person", "r_person", "l_n", "r_n").distinct()
+               .select("level", F.lit(0).alias("pairs"), F.lit(0).alias("comparable"), number.alias("confirmed")))
+    totals = counted.unionByName(sharing).groupBy("level").agg(*[F.sum(c).alias(c) for c in ("pairs", "comparable", "confirmed")])
+    return totals.withColumn("confirmed_share", F.try_divide("confirmed", "comparable"))
+
+
 def best_match_from_pairs(pairs: DataFrame) -> DataFrame:
     """Best agent per member from explicit scored pairs (highest score, lowest key)."""
     best = pairs.groupBy("member_id").agg(F.min(F.struct(

@@ -1,7 +1,8 @@
 """Merge runs, the run log, and the end-to-end job.
 
-Each run writes, in order, the golden table, the staging table and the run log (see
-``sources.store``). Of the golden table it writes only the slices that hold its keys. The run's candidate records are written once to
+Each run writes, in order, the golden table, the ids of the members it settled and the run log (see
+``sources.store``). Of the golden table it writes only the slices that hold its keys. ``staged_members`` is the
+staging table with those members marked. The run's candidate records are written once to
 the run's own folder and read back, so matching is computed once although the upsert,
 the processed flags and the count all read it.
 """
@@ -22,6 +23,10 @@ RAW, AGENTS, STAGED, GOLDEN, LOGS = ("company_info_raw", "new_agents", "unified_
                                      "new_unified_agents", "unified_merge_logs")
 VIOLATIONS = "_violations"
 
+# Members settled since the staging table was last written as a whole. After this many runs they are noted there.
+SETTLED = "_settled"
+RUNS_APART = 24
+
 
 def now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
@@ -81,6 +86,41 @@ def append_staged(store: TableStore, delta: DataFrame, run_ts: dt.datetime) -> D
     return staged
 
 
+def staged_members(store: TableStore) -> DataFrame:
+    """The staging table with the flags of members that merge runs have settled."""
+    staged = store.read(STAGED)
+    return merge.mark_processed(staged, store.read(SETTLED)) if store.version(SETTLED) else staged
+
+
+def pending_members(store: TableStore) -> DataFrame:
+    """Members that wait for a merge run."""
+    staged = store.read(STAGED)
+    if store.version(SETTLED):
+        staged = staged.join(store.read(SETTLED).select(F.col("member_id").alias("id")), "id", "left_anti")
+    return matching.pending_members(staged)
+
+
+def settle_members(store: TableStore, winners: DataFrame) -> DataFrame:
+    """Mark the members of ``winners`` processed; returns the staging table as it then is.
+
+    Only their ids are written. The staging table itself is rewritten once in ``RUNS_APART`` runs."""
+    staged = merge.mark_processed(staged_members(store), winners)
+    ids = winners.select("member_id")
+    if not store.version(SETTLED):
+        store.write(SETTLED, ids)
+    else:
+        store.append(SETTLED, ids)
+    return note_settled(store) if len(store.paths(SETTLED)) >= RUNS_APART else staged
+
+
+def note_settled(store: TableStore) -> DataFrame:
+    """Write the flags of settled members into the staging table and start their list anew. After a stop between the
+    two the list says what the table says already."""
+    staged = store.write(STAGED, staged_members(store))
+    store.write(SETTLED, store.spark.createDataFrame([], "member_id string"))
+    return staged
+
+
 def with_lineage(batch: DataFrame, combined: DataFrame) -> DataFrame:
     """Add to each batch record a JSON object of the member and agent ids that fed it."""
     lineage = merge.golden_lineage(combined).select(*merge.GOLDEN_KEY, "source_metadata")
@@ -89,7 +129,7 @@ def with_lineage(batch: DataFrame, combined: DataFrame) -> DataFrame:
 
 def candidate_records(spark: SparkSession, store: TableStore, tag: str) -> DataFrame:
     """Every pending member's candidate record, computed once and stored for the run."""
-    pending = matching.pending_members(store.read(STAGED))
+    pending = pending_members(store)
     agents = matching.eligible_agents(store.read(AGENTS))
     combined = merge.combine_records(pending, agents, matching.best_match(pending, agents))
     return store.write(f"_runs/{tag}", combined)
@@ -127,8 +167,7 @@ def _settle(store: TableStore, winners: DataFrame, run_id: int, run_ts: dt.datet
     """Write a run's winners into the golden table and mark their members processed."""
     winners = store.write(f"_runs/winners-{run_id}", winners)
     golden = _upsert_checked(store, winners, run_ts)
-    staged = store.write(STAGED, merge.mark_processed(store.read(STAGED), winners))
-    return golden, staged, winners.count()
+    return golden, settle_members(store, winners), winners.count()
 
 
 def merge_batch(spark: SparkSession, store: TableStore, run_ts: dt.datetime | None = None,
@@ -162,8 +201,7 @@ def merge_drain(spark: SparkSession, store: TableStore, run_ts: dt.datetime | No
             folded = with_lineage(folded, combined)
         folded = store.write(f"_runs/folded-{run_id}", folded)
         golden = _upsert_checked(store, folded, run_ts)
-        staged = store.write(STAGED, merge.mark_processed(store.read(STAGED), combined))
-        return golden, staged, combined.count()
+        return golden, settle_members(store, combined), combined.count()
 
     return _logged(spark, store, body)
 

@@ -14,7 +14,7 @@ Upserts rewrite only a part of a table. The first one writes ``v<n>-in-<count>``
 rows by the hash of their key into folders ``slice=<number>``. Later ones write ``v<n>-over-<m>``,
 which holds the slices that the batch touches and means "version m with these slices replaced".
 
-A job writes the golden table, then the staging table, then the run log. Every write is
+A merge run writes the golden table, then the members it settled, then the run log. Every write is
 a whole new state computed from the previous one, and the merge is idempotent apart
 from timestamps, so rerunning a stopped job reaches the state of a clean run.
 """

@@ -101,7 +101,7 @@ def test_stream_restart_stages_each_fingerprint_once(spark, scratch):
     first = store.read(runs.STAGED).count()
     pq.write_table(raw.slice(half), f"{landing}/part-1.parquet")
     incremental.run_to_end(spark, landing, store, checkpoint, drain=True)
-    staged = store.read(runs.STAGED)
+    staged = runs.staged_members(store)
     assert staged.count() > first
     assert staged.select("record_hash").distinct().count() == staged.count()
     batch = staging.stage_members(read_folder(spark, folder, "company_info_raw"),
@@ -131,11 +131,11 @@ def test_a_stop_between_staging_and_draining_changes_nothing(spark, scratch):
                 incremental.run_to_end(spark, landing, store, f"{scratch}/{label}-checkpoint", on_staged=hook)
             except StreamingQueryException as stopped:
                 assert hook and "made-up stop" in str(stopped)
-                pending = store.read(runs.STAGED).filter("NOT processed AND team_id IS NOT NULL").count()
+                pending = runs.staged_members(store).filter("NOT processed AND team_id IS NOT NULL").count()
                 assert store.version(runs.STAGED) > before and pending > 0
         batches = sorted((r["batch_id"], r["step"]) for r in store.read(incremental.BATCHES).collect())
         assert batches == [(i, step) for i in range(3) for step in ("drained", "staged")]
-        assert store.read(runs.STAGED).filter("NOT processed AND team_id IS NOT NULL").count() == 0
+        assert runs.staged_members(store).filter("NOT processed AND team_id IS NOT NULL").count() == 0
         times = ["created_at", "last_updated"]
         return sorted(map(repr, store.read(runs.GOLDEN).drop(*times).collect()))
 

@@ -114,7 +114,7 @@ def test_three_runs_and_drain(spark, staged_store, scratch):
     result = runs.merge_drain(spark, drained, scenario.RUN1)
     assert result.total_processed == 10
     assert summary(result.golden) == summary(third.golden)
-    no_team = [r for r in drained.read(runs.STAGED).collect() if r["team_id"] is None]
+    no_team = [r for r in runs.staged_members(drained).collect() if r["team_id"] is None]
     assert [r["processed"] for r in no_team] == [False]
 
 
@@ -126,7 +126,8 @@ def test_run_series_leaves_what_single_runs_leave(spark, staged_store, scratch):
     assert runs.merge_until_settled(spark, staged_store, scenario.RUN1) == totals == [9, 1, 0]
     for table, columns in ((runs.GOLDEN, "*"), (runs.STAGED, ["record_hash", "processed"]),
                            (runs.LOGS, ["id", "status", "total_processed"])):
-        left, right = ([repr(r) for r in s.read(table).select(columns).collect()] for s in (staged_store, single))
+        left, right = ([repr(r) for r in (runs.staged_members(s) if table == runs.STAGED else s.read(table)).select(columns).collect()]
+                       for s in (staged_store, single))
         assert sorted(left) == sorted(right)
 
 
@@ -168,8 +169,10 @@ def test_unfinished_snapshot_is_ignored(spark, staged_store):
     staged = runs.stage(spark, staged_store, scenario.RUN1)
     assert staged_store.version(runs.STAGED) == version + 2
     assert staged.count() == 11
+    before = staged_store.paths(runs.STAGED)
     first = runs.merge_batch(spark, staged_store, scenario.RUN1)
-    assert len(staged_store.paths(runs.STAGED)) == 1 and first.staged.count() == 11
+    assert staged_store.paths(runs.STAGED) == before and first.staged.count() == 11
+    assert first.staged.filter("processed").count() == 9
 
 
 def test_queries_match_reference_sql(spark, scratch):
