@@ -75,7 +75,7 @@ def last_listed(raw: DataFrame, agents: DataFrame) -> DataFrame:
                        F.struct(F.lit("phone").alias("kind"), text.normalize_phones("phone_text").alias("items")))
     seen = (people.select(F.col("team_id").alias("team"), "ingested_at", F.explode(contacts).alias("c"))
             .select("team", "ingested_at", "c.kind", F.explode("c.items").alias("item"))
-            .groupBy("kind", "item", "team").agg(F.max("ingested_at").alias("at")))
+            .groupBy("kind", "item", "team").agg(F.max("ingested_at").alias("at")).checkpoint())  # pages are parsed once
     latest = Window.partitionBy("kind", "item").orderBy(F.desc("at"), "team")
     others = seen.withColumn("place", F.row_number().over(latest)).filter("place <= 2").drop("place")
     held = _contact_items(agents)
