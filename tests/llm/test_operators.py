@@ -218,6 +218,12 @@ def test_nearest_vectors_are_exact(spark):
     assert search.top_k(whole.limit(0), whole.limit(0), 5).count() == 0
 
 
+def test_blocks_of_vectors_are_not_broadcast(spark):
+    vectors = spark.range(200).select("id", F.array("id", F.lit(1)).alias("vector"))
+    plan = search.top_k(vectors, vectors, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_every_participant_gets_a_view(spark):
     # Invented chat turns.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello <|im_end|>"), (1, 300, "ann", None),
