@@ -7,7 +7,8 @@ slot, and blocks are combined slot by slot. A window is then the union of all sl
 merging an anchor's slots from the lowest limit up answers all of its windows, however they overlap.
 
 An anchor leaves at most k rows for each positive in each block. Blocks of anchors meet blocks of vectors once for the
-positives and once for the negatives.
+positives and once for the negatives. Spark can't tell how large packed blocks are, so it is told to shuffle them: as a
+broadcast they would have to fit into the driver.
 
 Defined cases: rows with a null label or without a usable vector take no part; vectors of different lengths compare as
 if the shorter ended in zeros; ties go to the smaller id; rows that repeat an id are candidates each, but never for
@@ -24,9 +25,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.llm.keys import settle
+from rosterline.llm.packing import pack, unpack
 
-VECTORS_PER_BLOCK = 4096
-ANCHORS_PER_BLOCK = 256
+VECTORS_PER_BLOCK = 8192
+ANCHORS_PER_BLOCK = 4096
+ANCHORS_AT_ONCE = 128
 LOWEST = np.iinfo(np.int64).min
 
 PACKED = "{0} long, {0}_ids binary, {0}_labels binary, {0}_limits binary, {0}_values binary"
@@ -35,7 +38,7 @@ SCORED = "anchor long, slot int, id long, score long"
 
 def _pack(name: str):
     """A block of rows as one row: ids, hashes of labels, limits and vectors."""
-    def pack(rows: pa.Table) -> pa.Table:
+    def pack_rows(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("id")  # so that the first of equal scores has the smallest id
 
         def matrix(column: str) -> np.ndarray:
@@ -45,10 +48,10 @@ def _pack(name: str):
             out[np.arange(out.shape[1]) < sizes[:, None]] = values.flatten().to_numpy()
             return out
         columns = [rows["row"].to_numpy(), rows["id"].to_numpy(), rows["label"].to_numpy()]
-        return pa.Table.from_pylist([{name: rows["block"][0].as_py(), f"{name}_ids": np.stack(columns[:2]).tobytes(),
-                                      f"{name}_labels": columns[2].tobytes(), f"{name}_limits": matrix("limits").tobytes(),
-                                      f"{name}_values": matrix("vector").tobytes()}])
-    return pack
+        return pa.Table.from_pylist([{name: rows["block"][0].as_py(), f"{name}_ids": pack(np.stack(columns[:2])),
+                                      f"{name}_labels": pack(columns[2]), f"{name}_limits": pack(matrix("limits")),
+                                      f"{name}_values": pack(matrix("vector"))}])
+    return pack_rows
 
 
 def _blocks(rows: DataFrame, name: str, per_block: int) -> tuple[DataFrame, int]:
@@ -83,15 +86,19 @@ def _compare(choose: Callable) -> Callable:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                data = {name: np.frombuffer(value, np.int64) for name, value in row.items() if isinstance(value, bytes)}
-                (anchors, anchor_ids), (_, ids) = (data[f"{x}_ids"].reshape(2, -1) for x in ("anchors", "vectors"))
-                scores = _products(data["anchors_values"].reshape(len(anchors), -1), data["vectors_values"].reshape(len(ids), -1))
-                other = anchor_ids[:, None] != ids
-                same = data["anchors_labels"][:, None] == data["vectors_labels"]
-                for slot, (a, v) in choose(scores, other, same, data["anchors_limits"].reshape(len(anchors), -1)):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchors[a]), pa.array(np.full(len(a), slot, np.int32)), pa.array(ids[v]), pa.array(scores[a, v])],
-                        names=["anchor", "slot", "id", "score"])
+                data = {name: unpack(value) for name, value in row.items() if isinstance(value, bytes)}
+                (every, every_id), (_, ids) = (data[f"{x}_ids"].reshape(2, -1) for x in ("anchors", "vectors"))
+                values, limits = (data[f"anchors_{x}"].reshape(len(every), -1) for x in ("values", "limits"))
+                vectors = data["vectors_values"].reshape(len(ids), -1)
+                for i in range(0, len(every), ANCHORS_AT_ONCE):
+                    part = slice(i, i + ANCHORS_AT_ONCE)
+                    anchors, scores = every[part], _products(values[part], vectors)
+                    other = every_id[part, None] != ids
+                    same = data["anchors_labels"][part, None] == data["vectors_labels"]
+                    for slot, (a, v) in choose(scores, other, same, limits[part]):
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(anchors[a]), pa.array(np.full(len(a), slot, np.int32)), pa.array(ids[v]), pa.array(scores[a, v])],
+                            names=["anchor", "slot", "id", "score"])
     return compare
 
 
@@ -127,7 +134,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, n_positives: int = 5,
         blocks, _ = _blocks(asked, "anchors", ANCHORS_PER_BLOCK)
         every = blocks.withColumn("vectors", F.explode(F.expr(f"sequence(0L, {n_blocks - 1}L)")))
         order = Window.partitionBy("anchor", "slot").orderBy(F.desc("score"), "id")
-        return (every.join(packed, "vectors").mapInArrow(_compare(choose), SCORED)
+        return (every.join(packed.hint("merge"), "vectors").mapInArrow(_compare(choose), SCORED)
                 .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k))
 
     positives = settle(search(anchors, _positives(n_positives), n_positives))

@@ -62,6 +62,14 @@ def test_hard_negatives_of_overlapping_windows(spark, monkeypatch, shares):
     assert negatives.hard_negatives(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_blocks_of_anchors_and_vectors_meet_by_a_shuffle(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(negatives, "settle", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df.checkpoint())
+    vectors = spark.range(60).select("id", (F.col("id") % 2).alias("label"), F.array("id", F.lit(1)).alias("vector"))
+    negatives.hard_negatives(vectors, F.lit(True))
+    assert "SortMergeJoin" in plans[-1] and "BroadcastHashJoin" not in plans[-1]
+
+
 def made_up_conversations() -> dict:
     # Invented chat turns.
     rng = random.Random(8)
