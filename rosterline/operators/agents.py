@@ -68,7 +68,8 @@ def last_listed(raw: DataFrame, agents: DataFrame) -> DataFrame:
     A page lists an agent if one of its people shares an email or a phone with the agent. Pages are first
     reduced to the latest time for each contact and team. Of the other teams only a contact's two latest
     can matter, since an agent is in one of them at most. So a contact that many pages and many agents
-    share costs two rows for each agent.
+    share costs two rows for each agent. All sides grow with the tables, and Spark takes lists of contacts for smaller
+    than they are, so none is left to be broadcast.
     """
     people = staging.member_fields(staging.flatten_members(raw.filter(F.col("team_id").isNotNull())))
     contacts = F.array(F.struct(F.lit("email").alias("kind"), text.normalize_emails("email_text").alias("items")),
@@ -79,16 +80,16 @@ def last_listed(raw: DataFrame, agents: DataFrame) -> DataFrame:
     latest = Window.partitionBy("kind", "item").orderBy(F.desc("at"), "team")
     others = seen.withColumn("place", F.row_number().over(latest)).filter("place <= 2").drop("place")
     held = _contact_items(agents)
-    times = (held.join(seen.withColumnRenamed("team", "team_id"), ["kind", "item", "team_id"])
+    times = (held.join(seen.withColumnRenamed("team", "team_id").hint("merge"), ["kind", "item", "team_id"])
              .select("supabase_uuid", "team_id", F.col("at").alias("own"), F.lit(None).cast("timestamp").alias("other"), F.lit(None).cast("string").alias("team"))
-             .unionByName(held.join(others, ["kind", "item"]).filter("team != team_id")
+             .unionByName(held.join(others.hint("merge"), ["kind", "item"]).filter("team != team_id")
                           .select("supabase_uuid", "team_id", F.lit(None).cast("timestamp").alias("own"), F.col("at").alias("other"), "team")))
     newest = F.min(F.when(F.col("team").isNotNull(), F.struct((-F.unix_micros("other")).alias("age"), "other", "team")))
     found = times.groupBy("supabase_uuid", "team_id").agg(F.max("own").alias("own_team_seen"), newest.alias("newest"))
     own, other = F.col("own_team_seen"), F.col("newest.other")
     status = (F.when(own.isNull() & other.isNull(), "unlisted")
               .when(other.isNotNull() & (own.isNull() | (own < other)), "moved").otherwise("listed"))
-    return (agents.select("supabase_uuid", "team_id").join(found, ["supabase_uuid", "team_id"], "left")
+    return (agents.select("supabase_uuid", "team_id").join(found.hint("merge"), ["supabase_uuid", "team_id"], "left")
             .select("supabase_uuid", "team_id", "own_team_seen", other.alias("other_team_seen"),
                     F.col("newest.team").alias("other_team_id"), status.alias("status")))
 

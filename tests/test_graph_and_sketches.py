@@ -197,3 +197,17 @@ def test_weight_ranking_covers_every_scored_pair(spark, scratch):
         assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
         assert all(a["match_weight"] >= b["match_weight"] for a, b in zip(rows, rows[1:]))
     assert jobs.RUN_TS is not None
+
+
+def assert_no_broadcast(found):
+    """Spark takes arrays for smaller than they are, so it would broadcast tables that don't fit into memory."""
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() > 0
+
+
+def test_last_listings_broadcast_no_contacts(spark):
+    from rosterline.operators import agents
+    master = spark.createDataFrame([("a", "t", ["a@x.org"], ["1"])], "supabase_uuid string, team_id string, emails array<string>, phones array<string>")
+    pages = spark.createDataFrame([("r", "t", "x.org", '[{"email": "a@x.org"}]', dt.datetime(2026, 1, 1))],
+                                  "research_uuid string, team_id string, website string, team_members string, ingested_at timestamp")
+    assert_no_broadcast(agents.last_listed(pages, master))
