@@ -199,15 +199,26 @@ def test_weight_ranking_covers_every_scored_pair(spark, scratch):
     assert jobs.RUN_TS is not None
 
 
+def stored(df, path):
+    """``df`` as read from a file, as Spark knows the size of files."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def assert_no_broadcast(found):
     """Spark takes arrays for smaller than they are, so it would broadcast tables that don't fit into memory."""
     assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
     assert found.count() > 0
 
 
-def test_last_listings_broadcast_no_contacts(spark):
+def test_last_listings_broadcast_no_contacts(spark, scratch):
     from rosterline.operators import agents
     master = spark.createDataFrame([("a", "t", ["a@x.org"], ["1"])], "supabase_uuid string, team_id string, emails array<string>, phones array<string>")
     pages = spark.createDataFrame([("r", "t", "x.org", '[{"email": "a@x.org"}]', dt.datetime(2026, 1, 1))],
                                   "research_uuid string, team_id string, website string, team_members string, ingested_at timestamp")
-    assert_no_broadcast(agents.last_listed(pages, master))
+    assert_no_broadcast(agents.last_listed(stored(pages, f"{scratch}/pages"), stored(master, f"{scratch}/master")))
+
+
+def test_name_neighbors_broadcast_no_signatures(spark, scratch):
+    golden = spark.createDataFrame([("a", "Ann Bell", "t"), ("b", "Ann Bell", "u")], "agent_id string, full_name string, source_team_id string")
+    assert_no_broadcast(sketch.approx_name_neighbors(stored(golden, f"{scratch}/golden")))
