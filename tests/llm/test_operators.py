@@ -2,6 +2,7 @@
 shared passages, nulls, empty, blank and very long texts, and rows that repeat."""
 
 import random
+import time
 import zlib
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterline.llm import (bpe, chat, contamination, language, licenses, near_duplicates, quality, queries, repeats,
                             search, sharding)
+from rosterline.llm.keys import settle
 from tests.llm import plain
 
 DOCS = "doc_id long, text string, lang string, id string, size int, row string"  # the last three clash with own names
@@ -247,3 +249,19 @@ def test_roles_and_repeated_turns_of_a_chat(spark, monkeypatch):
     assert views[1, "ann", 0]["text"].count("<|im_start|>") == 2 and "<|im_start|>system" not in views[1, "ann", 0]["text"]
     assert [views[2, "ann", part]["n_turns"] for part in range(3)] == [4, 4, 2]
     assert chat.rotate_perspectives(table.limit(0)).count() == 0
+
+
+def test_settled_rows_leave_no_shuffled_copies(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffled()
+    rows = settle(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    end = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert rows.agg(F.sum("count")).first()[0] == 1000
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
