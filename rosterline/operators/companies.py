@@ -35,6 +35,7 @@ def roster_changes(raw: DataFrame) -> DataFrame:
     left = F.col("after").isNotNull() & ~F.col("after").eqNullSafe(F.lead("ingested_at").over(own))
     changes = F.array(F.when(joined, F.struct(F.col("ingested_at").alias("at"), F.lit("joined").alias("change"))),
                       F.when(left, F.struct(F.col("after").alias("at"), F.lit("left").alias("change"))))
-    return (names.join(deliveries, delivery).withColumn("changes", F.array_compact(changes))
+    # The list of deliveries grows with the pages, so it is never sent whole to every machine.
+    return (names.join(deliveries.hint("merge"), delivery).withColumn("changes", F.array_compact(changes))
             .select("research_uuid", "member_name", F.explode("changes").alias("c"))
             .select("research_uuid", F.col("c.at").alias("ingested_at"), "member_name", "c.change"))

@@ -222,3 +222,10 @@ def test_last_listings_broadcast_no_contacts(spark, scratch):
 def test_name_neighbors_broadcast_no_signatures(spark, scratch):
     golden = spark.createDataFrame([("a", "Ann Bell", "t"), ("b", "Ann Bell", "u")], "agent_id string, full_name string, source_team_id string")
     assert_no_broadcast(sketch.approx_name_neighbors(stored(golden, f"{scratch}/golden")))
+
+
+def test_roster_changes_broadcast_no_deliveries(spark, scratch):
+    from rosterline.operators import companies
+    pages = spark.createDataFrame([("r", "t", "x.org", '[{"name": "Ann"}]', dt.datetime(2026, 1, 1)), ("r", "t", "x.org", "[]", dt.datetime(2026, 1, 2))],
+                                  "research_uuid string, team_id string, website string, team_members string, ingested_at timestamp")
+    assert_no_broadcast(companies.roster_changes(stored(pages, f"{scratch}/pages")))
