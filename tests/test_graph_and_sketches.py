@@ -172,6 +172,19 @@ def test_few_pairs_are_compared_in_full(spark):
     assert alike <= compared < 2 * alike
 
 
+def test_only_similar_pairs_leave_the_join(spark):
+    """Names of one large team, made up, that share many trigrams. Dissimilar pairs grow with its square."""
+    from rosterline.functions import trigram
+    from rosterline.operators.similarity import candidate_pairs
+    rng = random.Random(3)
+    names = sorted({" ".join("ba" + "".join(rng.choice(["ko", "ri", "mo", "ta"]) for _ in range(3)) for _ in range(2)) for _ in range(150)})
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "sid long, name string").select(
+        "sid", trigram.trigrams(F.col("name")).alias("tg"), F.xxhash64("sid").alias("h"))
+    sets = [set(r["tg"]) for r in df.orderBy("sid").collect()]
+    alike = sum(5 * len(a & b) >= 4 * len(a | b) for i, a in enumerate(sets) for b in sets[:i])
+    assert alike and candidate_pairs(df, None, [], (4, 5)).filter("lh <> rh").count() == alike
+
+
 def test_weight_ranking_covers_every_scored_pair(spark, scratch):
     from tests import scenario
     from rosterline import jobs
