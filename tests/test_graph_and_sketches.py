@@ -185,6 +185,18 @@ def test_only_similar_pairs_leave_the_join(spark):
     assert alike and candidate_pairs(df, None, [], (4, 5)).filter("lh <> rh").count() == alike
 
 
+def test_pairs_are_not_joined_with_contacts_again(spark):
+    """One join finds shared contacts and names, one similar names. Every other join would move each pair once more."""
+    contacts = "array('a@b.example'), array('5551')"  # made up for the test
+    members = spark.sql(f"SELECT 't' AS team_id, 'm' AS member_id, 'Ann Bee' AS member_name, {contacts}").toDF(
+        "team_id", "member_id", "member_name", "email_normalized", "phone_normalized")
+    agents = spark.sql(f"SELECT 't' AS team_id, 'a' AS supabase_uuid, 'ann bee' AS full_name, {contacts}").toDF(
+        "team_id", "supabase_uuid", "full_name", "emails", "phones")
+    pairs = weights.candidate_pairs(members, agents)
+    assert [tuple(r) for r in pairs.collect()] == [("t", "m", "a", 1, 1, 1, 1)]
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
+
+
 def test_weight_ranking_covers_every_scored_pair(spark, scratch):
     from tests import scenario
     from rosterline import jobs
