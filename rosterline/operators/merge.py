@@ -33,7 +33,7 @@ def needs_review(score) -> F.Column:
 def combine_records(pending: DataFrame, agents: DataFrame, best: DataFrame) -> DataFrame:
     """One candidate golden record per pending member.
 
-    A single left join to the best match and on to its agent covers both matched and
+    A single left join to the best match with its agent covers both matched and
     unmatched members: with no agent, the name falls back to the member's, the contact
     union reduces to the member's own cleaned items, and the score is 0.
     Columns: RECORD_COLUMNS, research_uuid, source_position and supabase_uuid (the best
@@ -41,8 +41,8 @@ def combine_records(pending: DataFrame, agents: DataFrame, best: DataFrame) -> D
     """
     agent_side = agents.select("supabase_uuid", F.col("full_name").alias("agent_name"),
                                F.col("emails").alias("agent_emails"), F.col("phones").alias("agent_phones"))
-    joined = (pending.join(best.select("member_id", "supabase_uuid", "score"), "member_id", "left")
-              .join(agent_side, "supabase_uuid", "left"))
+    found = best.select("member_id", "supabase_uuid", "score").join(agent_side, "supabase_uuid", "left")
+    joined = pending.join(found, "member_id", "left")
     score = F.coalesce(F.col("score"), F.lit(SCORE_NONE)).cast("int")
     return joined.select(
         "member_id",
