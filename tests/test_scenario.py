@@ -143,6 +143,36 @@ def test_run_series_counts_equal_key_depths(spark, staged_store):
     assert counts == [sum(1 for n in combined_keys.values() if n >= r) for r in range(1, depth + 2)]
 
 
+def _deep_keys(spark, folder, depths):
+    """Made-up staged members without contacts to match by, so many for each name."""
+    base = spark.read.parquet(table_path(folder, runs.STAGED)).limit(1)
+    people = spark.createDataFrame([(f"{name}-{i}", name, [f"{i}@{name}.example"]) for name, n in depths.items() for i in range(n)],
+                                   "id string, member_name string, email_normalized array<string>")
+    return (people.join(base.drop(*people.columns), how="cross").withColumns(
+        {"record_hash": F.col("id"), "team_id": F.lit(TEAM(1)), "processed": F.lit(False),
+         "phone_normalized": F.array().cast("array<string>")}).select(*base.columns))
+
+
+def test_later_runs_of_a_series_leave_finished_records_alone(spark, scratch, monkeypatch):
+    monkeypatch.setattr("rosterline.sources.store.MAX_APPENDS", 2)
+    folder = scenario.write_scenario(scratch, staged=scenario.existing_staged(), golden=scenario.existing_golden())
+    store = store_for(spark, folder, f"{scratch}/store")
+    depths = {"Qqa": 6, "Wwb": 3, "Zzc": 3, "Xxd": 1}
+    before = store.read(runs.GOLDEN).count()
+    store.write(runs.STAGED, _deep_keys(spark, folder, depths))
+    assert runs.merge_until_settled(spark, store, scenario.RUN1) == [4, 3, 3, 1, 1, 1, 0]
+    golden = store.read(runs.GOLDEN)
+    assert golden.count() == before + 4 and runs.pending_members(store).isEmpty()
+    assert {r["full_name"]: len(r["emails"]) for r in golden.collect() if r["full_name"] in depths} == depths
+    assert [r["total_processed"] for r in store.read(runs.LOGS).orderBy("id").collect()][-7:] == [4, 3, 3, 1, 1, 1, 0]
+    last = f"{store.root}/{runs.GOLDEN}/v{store.version(runs.GOLDEN):06d}-over-{store.version(runs.GOLDEN) - 1:06d}"
+    assert [r["full_name"] for r in spark.read.parquet(last).collect()] == ["Qqa"], "only the record that the run changed"
+    assert runs.merge_until_settled(spark, store, scenario.RUN2) == [0]
+    store.append(runs.STAGED, _deep_keys(spark, folder, {"Qqa": 8}).filter("id > 'Qqa-5'"))
+    assert runs.merge_until_settled(spark, store, scenario.RUN2) == [1, 1, 0]
+    assert store.read(runs.GOLDEN).count() == before + 4
+
+
 def test_failed_run_is_logged_and_rerun_repairs(spark, staged_store, scratch, monkeypatch):
     def broken(*args, **kwargs):
         raise RuntimeError("stopped between writes")
