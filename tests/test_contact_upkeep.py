@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -171,3 +172,10 @@ def test_settled_members_are_noted_in_the_staging_table_after_some_runs(spark, s
         assert _rows(runs.settle_members(store, winners)) == _rows(runs.staged_members(store)) == _rows(expected)
         assert _rows(runs.pending_members(store)) == _rows(matching.pending_members(expected))
         assert store.version(runs.STAGED) == written + (number > 1)
+
+
+def test_items_of_a_long_list_are_read_in_linear_time(spark):
+    people = [f'{{"name":"Made Up {i}"}}' for i in range(15000)]
+    started = time.monotonic()
+    row = spark.createDataFrame([(f"[{','.join(people)}]",)], "t string").select(jsontext.array_items("t")).first()
+    assert row[0] == people and time.monotonic() - started < 20
