@@ -179,3 +179,14 @@ def test_items_of_a_long_list_are_read_in_linear_time(spark):
     started = time.monotonic()
     row = spark.createDataFrame([(f"[{','.join(people)}]",)], "t string").select(jsontext.array_items("t")).first()
     assert row[0] == people and time.monotonic() - started < 20
+
+
+def test_similar_names_are_not_joined_with_agents_again(spark):
+    pending = spark.createDataFrame([("m", "t", "Made Upp", ["a"], ["1"])],
+                                    "member_id string, team_id string, member_name string, email_normalized array<string>, phone_normalized array<string>")
+    agents = spark.createDataFrame([(i, "t", "Made Upp Upp, made", ["b"], ["2"]) for i in ("y", "X")],
+                                   "supabase_uuid string, team_id string, full_name string, emails array<string>, phones array<string>")
+    best = matching.best_match(pending, agents)
+    assert [tuple(r) for r in best.collect()] == [("m", "X", "t", 60)]
+    joins = [line for line in best._jdf.queryExecution().analyzed().toString().splitlines() if "Join " in line]
+    assert joins and not any("rid#" in line for line in joins)
